@@ -65,3 +65,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under the shared folder."""
     root = spark.conf.get("tessera.output.dir", None) or f"{shared_dir(spark)}/tessera-runs"
     return f"{root.rstrip('/')}/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and return the stored copy.
+
+    Used where a costly intermediate (normalized text, shingle sets) feeds several
+    branches of a plan: it is computed once instead of once per branch, and a lost
+    executor recomputes from the stored copy rather than from the raw input.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
