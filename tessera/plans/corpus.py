@@ -23,7 +23,7 @@ from tessera.functions.text import (is_blank, lang_code, match_tokens, n_ws_toke
                                     normalize_text as normalized, words)
 from tessera.operators.changelog import ChangeLogTable
 from tessera.operators.rows import newest_per_key
-from tessera.session import run_dir
+from tessera.session import materialize, run_dir
 from tessera.sources import load
 
 DOC_COLUMNS = ["doc_id", "source", "ext_id", "url", "title", "text", "lang_hint", "license",
@@ -237,12 +237,13 @@ def clean_and_filter(docs: DataFrame) -> DataFrame:
 
 
 def corpus_clean_and_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write kept and rejected documents (partitioned by ``keep``) and a per-source
-    count report; return every document with its decision."""
+    """Write kept and rejected documents (with reasons) as two tables and a
+    per-source count report; return every document with its decision."""
     out = run_dir(spark, "corpus_clean_and_filter")
-    result = clean_and_filter(current_documents(spark, data_dir))
-    result.write.mode("overwrite").partitionBy("keep").parquet(f"{out}/documents")
-    written = spark.read.parquet(f"{out}/documents")
+    result = materialize(clean_and_filter(current_documents(spark, data_dir)))
+    result.where(F.col("keep")).write.mode("overwrite").parquet(f"{out}/kept")
+    result.where(~F.col("keep")).write.mode("overwrite").parquet(f"{out}/rejected")
+    written = spark.read.parquet(f"{out}/kept").unionByName(spark.read.parquet(f"{out}/rejected"))
     (written.groupBy("source").agg(F.count_if(F.col("keep")).alias("kept"),
                                    F.count_if(~F.col("keep")).alias("rejected"))
      .write.mode("overwrite").parquet(f"{out}/report"))
