@@ -101,15 +101,19 @@ def _last_header(headers: Column, name: str) -> Column:
     return F.when(F.size(found) > 0, F.element_at(found, -1)["value"])
 
 
+def whole_number(v: Column) -> Column:
+    """A header value as a whole number, null when it is not one."""
+    return F.when(F.trim(v).rlike("^[+-]?[0-9]+$"), F.trim(v).try_cast("bigint"))
+
+
 def header_value_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed values of selected headers per fetch (last occurrence wins)."""
     f = load(spark, data_dir, "crawl_fetches").select("fetch_id", "headers")
     h = F.col("headers")
-    whole = lambda v: F.when(F.trim(v).rlike("^[+-]?[0-9]+$"), F.trim(v).try_cast("bigint"))
     return f.select(
         "fetch_id",
-        whole(_last_header(h, "content-length")).alias("content_length"),
-        F.timestamp_seconds(whole(_last_header(h, "last-modified"))).alias("last_modified"),
+        whole_number(_last_header(h, "content-length")).alias("content_length"),
+        F.timestamp_seconds(whole_number(_last_header(h, "last-modified"))).alias("last_modified"),
         F.size(F.filter(h, lambda x: F.lower(F.trim(x["name"])) == "set-cookie")).cast("int").alias("n_cookies"),
         _last_header(h, "server").alias("server"))
 
