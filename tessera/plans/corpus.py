@@ -37,19 +37,26 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     return newest_per_key(feed, ["doc_id"], ["ingested_at"])
 
 
-def current_from_feed(feed: DataFrame) -> DataFrame:
-    """Live documents with non-blank text: the 'current documents' of every job."""
-    live = latest_versions(feed).where(~F.col("is_deleted"))
-    return live.where(~is_blank(F.col("text"))).select(*DOC_COLUMNS)
+def current_from_feed(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Live documents with non-blank text: the 'current documents' of every job.
 
+    Only ``columns`` (default: all document columns) travel through the
+    newest-version aggregation, so the scan reads just those columns plus the
+    version keys."""
+    cols = list(columns or DOC_COLUMNS)
+    carried = list(dict.fromkeys(["doc_id", "ingested_at", "is_deleted", "text", *cols]))
+    live = latest_versions(feed.select(*carried)).where(~F.col("is_deleted"))
+    return live.where(~is_blank(F.col("text"))).select(*cols)
 
-def current_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_from_feed(load(spark, data_dir, "source_docs"))
+
+def current_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Current documents with ``columns`` (all document columns when none are named)."""
+    return current_from_feed(load(spark, data_dir, "source_docs"), list(columns) or None)
 
 
 def normalized_documents(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     """doc_id, normalized text and any ``extra`` columns of the current documents."""
-    docs = current_documents(spark, data_dir)
+    docs = current_documents(spark, data_dir, "doc_id", "text", *extra)
     return docs.select("doc_id", *extra, normalized(F.col("text")).alias("text"))
 
 
@@ -97,7 +104,7 @@ def doc_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized text of every current document and whether it changed."""
-    docs = current_documents(spark, data_dir).select("doc_id", F.col("text").alias("raw"))
+    docs = current_documents(spark, data_dir, "doc_id", "text").select("doc_id", F.col("text").alias("raw"))
     return (docs.withColumn("text", normalized(F.col("raw")))
             .select("doc_id", "text", (F.col("text") != F.col("raw")).alias("changed")))
 
@@ -240,7 +247,7 @@ def corpus_clean_and_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write kept and rejected documents (with reasons) as two tables and a
     per-source count report; return every document with its decision."""
     out = run_dir(spark, "corpus_clean_and_filter")
-    result = materialize(clean_and_filter(current_documents(spark, data_dir)))
+    result = materialize(clean_and_filter(current_documents(spark, data_dir, "doc_id", "source", "lang_hint", "text")))
     result.where(F.col("keep")).write.mode("overwrite").parquet(f"{out}/kept")
     result.where(~F.col("keep")).write.mode("overwrite").parquet(f"{out}/rejected")
     written = spark.read.parquet(f"{out}/kept").unionByName(spark.read.parquet(f"{out}/rejected"))
@@ -268,7 +275,7 @@ LICENSE_PHRASES = [
 
 def tag_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices found in document text, compared with the declared license."""
-    docs = current_documents(spark, data_dir)
+    docs = current_documents(spark, data_dir, "doc_id", "text", "license")
     low = F.lower(F.col("text"))
     found = F.array_sort(F.array_distinct(F.array_compact(F.array(
         *[F.when(low.contains(phrase.lower()), F.lit(lic)) for phrase, lic in LICENSE_PHRASES]))))
@@ -374,8 +381,8 @@ def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def docs_above_source_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current documents longer than their source's average length."""
-    docs = current_documents(spark, data_dir).select("doc_id", "source",
-                                                     F.length("text").cast("long").alias("n_chars"))
+    docs = current_documents(spark, data_dir, "doc_id", "source", "text").select(
+        "doc_id", "source", F.length("text").cast("long").alias("n_chars"))
     avg = docs.groupBy("source").agg(F.avg("n_chars").alias("source_avg"))
     return (docs.join(avg, "source").where(F.col("n_chars") > F.col("source_avg"))
             .select("doc_id", "source", "n_chars", "source_avg"))
@@ -383,7 +390,7 @@ def docs_above_source_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_stats_by_source_lang(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents, characters, authors and licensed/linked counts per source and language."""
-    docs = current_documents(spark, data_dir)
+    docs = current_documents(spark, data_dir, "source", "lang_hint", "text", "meta", "license", "url")
     return (docs.groupBy("source", lang_code(F.col("lang_hint")).alias("lang"))
             .agg(F.count(F.lit(1)).alias("docs"),
                  F.sum(F.length("text")).cast("long").alias("chars"),
@@ -395,7 +402,7 @@ def corpus_stats_by_source_lang(spark: SparkSession, data_dir: str) -> DataFrame
 def doc_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, spread, exact median and 90th percentile of words per source, and the
     correlation of words with views."""
-    docs = current_documents(spark, data_dir).select(
+    docs = current_documents(spark, data_dir, "source", "text", "meta").select(
         "source", n_ws_tokens(F.col("text")).alias("words"), F.col("meta.views").alias("views"))
     pairs = F.count(F.when(F.col("views").isNotNull(), F.lit(1)))
     corr = F.corr(F.col("words").cast("double"), F.col("views").cast("double"))
@@ -419,7 +426,7 @@ def doc_length_rank_in_source(spark: SparkSession, data_dir: str) -> DataFrame:
     spans a whole source runs over distinct lengths, not over documents; the
     tie order by doc_id is a window over (source, length) only.
     """
-    docs = current_documents(spark, data_dir).select(
+    docs = current_documents(spark, data_dir, "doc_id", "source", "text").select(
         "doc_id", "source", F.length("text").cast("long").alias("n_chars"))
     hist = docs.groupBy("source", "n_chars").agg(F.count(F.lit(1)).alias("cnt"))
     w = Window.partitionBy("source").orderBy(F.desc("n_chars"))
@@ -444,7 +451,7 @@ def doc_length_rank_in_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_docs_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most viewed current documents of each source."""
-    docs = current_documents(spark, data_dir).where(F.col("meta.views").isNotNull()) \
+    docs = current_documents(spark, data_dir, "doc_id", "source", "meta").where(F.col("meta.views").isNotNull()) \
         .select("source", "doc_id", F.col("meta.views").alias("views"))
     w = Window.partitionBy("source").orderBy(F.desc("views"), F.asc("doc_id"))
     return (docs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= 5)
@@ -453,7 +460,7 @@ def top_docs_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents per unordered pair of normalized tags appearing together."""
-    docs = current_documents(spark, data_dir)
+    docs = current_documents(spark, data_dir, "tags")
     tags = F.array_sort(F.array_distinct(F.filter(
         F.transform("tags", lambda t: F.lower(F.regexp_replace(t, r"(?U)^\s+|\s+$", ""))),
         lambda t: t.isNotNull() & (t != ""))))
@@ -469,7 +476,7 @@ def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_doc_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of words per source (one pass,
     mergeable summaries with 1/10000 rank error)."""
-    docs = current_documents(spark, data_dir).select("source", n_ws_tokens(F.col("text")).alias("w"))
+    docs = current_documents(spark, data_dir, "source", "text").select("source", n_ws_tokens(F.col("text")).alias("w"))
     q = F.percentile_approx("w", [0.5, 0.9, 0.99], 10000)
     return (docs.groupBy("source").agg(F.count(F.lit(1)).alias("docs"), q.alias("q"))
             .select("source", "docs", F.col("q")[0].cast("long").alias("p50"),
@@ -518,7 +525,7 @@ def split_and_mix(docs: DataFrame, registry: DataFrame) -> DataFrame:
 
 def dataset_split_and_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign splits, sample train to the registry weights, and write one folder per split."""
-    docs = current_documents(spark, data_dir)
+    docs = current_documents(spark, data_dir, "doc_id", "source")
     result = split_and_mix(docs, load(spark, data_dir, "source_registry"))
     out = run_dir(spark, "dataset_split_and_mix")
     result.write.mode("overwrite").partitionBy("split").parquet(out)
@@ -551,7 +558,7 @@ def write_partitioned(df: DataFrame, path: str, by: list[str], max_rows: int) ->
 
 def all_text_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document texts and chat contents stacked by column name, every row kept."""
-    docs = current_documents(spark, data_dir).select(
+    docs = current_documents(spark, data_dir, "doc_id", "text").select(
         F.lit("doc").alias("origin"), "doc_id", F.col("text"))
     chats = (load(spark, data_dir, "chat_turns").where(~is_blank(F.col("content")))
              .select(F.lit("chat").alias("origin"), "session_id", "turn_index",

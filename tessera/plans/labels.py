@@ -66,7 +66,7 @@ def annotation_asof_doc_version(spark: SparkSession, data_dir: str) -> DataFrame
 
 def docs_annotations_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current documents and annotation counts, matched or not on either side."""
-    docs = current_documents(spark, data_dir).select("doc_id", "source")
+    docs = current_documents(spark, data_dir, "doc_id", "source")
     ann = (load(spark, data_dir, "annotations").groupBy("doc_id")
            .agg(F.count(F.lit(1)).alias("n_annotations"), F.count("label").alias("n_labelled")))
     return (docs.join(ann, "doc_id", "full")
@@ -77,7 +77,7 @@ def docs_annotations_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def docs_without_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current documents no annotator has looked at for quality (anti-join)."""
-    docs = current_documents(spark, data_dir).select("doc_id", "source", "ingested_at")
+    docs = current_documents(spark, data_dir, "doc_id", "source", "ingested_at")
     seen = load(spark, data_dir, "annotations").where(F.col("task") == "quality").select("doc_id")
     return docs.join(seen, "doc_id", "left_anti")
 
@@ -88,7 +88,7 @@ def doc_popularity_with_quality(spark: SparkSession, data_dir: str) -> DataFrame
              .where((F.col("event_type") == "view") & F.col("doc_id").isNotNull())
              .groupBy("doc_id").agg(F.count(F.lit(1)).alias("views"),
                                     F.count_distinct("user_id").alias("viewers")))
-    docs = current_documents(spark, data_dir).select("doc_id", "source")
+    docs = current_documents(spark, data_dir, "doc_id", "source")
     quality = consensus(latest_labels(load(spark, data_dir, "annotations"),
                                       load(spark, data_dir, "source_docs"))) \
         .where(F.col("task") == "quality").select("doc_id", F.col("label").alias("quality_label"))

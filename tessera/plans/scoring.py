@@ -61,7 +61,7 @@ def held_out(doc_id) -> object:
 def train_and_score(spark: SparkSession, data_dir: str, task: str, job: str):
     """Fit on the task's consensus labels; return (fitted model, scored current
     documents with ``score``, held-out AUC, output folder)."""
-    docs = materialize(with_stats(current_documents(spark, data_dir)
+    docs = materialize(with_stats(current_documents(spark, data_dir, "doc_id", "text")
                                   .select("doc_id", normalize_text(F.col("text")).alias("text"))))
     labels = consensus(latest_labels(load(spark, data_dir, "annotations"), load(spark, data_dir, "source_docs"))) \
         .where((F.col("task") == task) & F.col("label").isNotNull()).select("doc_id", F.col("label").cast("double"))
@@ -84,7 +84,8 @@ def positive_probability(model, df: DataFrame) -> DataFrame:
 def quality_classifier_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on quality consensus labels, report held-out AUC, score every current document."""
     model, _, out = train_and_score(spark, data_dir, "quality", "quality_classifier_scoring")
-    docs = with_stats(current_documents(spark, data_dir).select("doc_id", normalize_text(F.col("text")).alias("text")))
+    docs = with_stats(current_documents(spark, data_dir, "doc_id", "text").select(
+        "doc_id", normalize_text(F.col("text")).alias("text")))
     positive_probability(model, docs).select("doc_id", F.col("score").alias("quality_score")) \
         .write.mode("overwrite").parquet(f"{out}/scores")
     return spark.read.parquet(f"{out}/scores")
@@ -93,7 +94,7 @@ def quality_classifier_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on toxicity consensus labels; score current documents and chat turns."""
     model, _, out = train_and_score(spark, data_dir, "toxicity", "toxicity_scoring")
-    docs = current_documents(spark, data_dir).select(
+    docs = current_documents(spark, data_dir, "doc_id", "text").select(
         F.lit("doc").alias("kind"), F.col("doc_id").alias("id"), F.lit(None).cast("int").alias("turn_index"),
         normalize_text(F.col("text")).alias("text"))
     chats = (load(spark, data_dir, "chat_turns").where(~is_blank(F.col("content")))
