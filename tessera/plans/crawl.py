@@ -314,3 +314,99 @@ def host_pagerank(spark: SparkSession, data_dir: str, damping: float = 0.85,
     return (ranks.join(graph.select("node", "in_degree"), "node")
             .select(F.col("node").alias("host"), "rank", F.col("out_degree").cast("int"),
                     F.col("in_degree").cast("int")))
+
+
+# ---------------------------------------------------------------- DuckDB statements of the crawl jobs
+
+_URL_RE = r"^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)([^?#]*)(\?[^#]*)?(#.*)?$"
+_PARAMS = ("list_filter(string_split(substr(m.q, 2), '&'), lambda x: x <> '' AND NOT ("
+           "starts_with(lower(split_part(x, '=', 1)), 'utm_') OR lower(split_part(x, '=', 1)) IN ('sessionid', 'ref')))")
+FETCHES_CTE = f"""
+parsed AS (SELECT *, regexp_extract(url, '{_URL_RE}', ['s', 'a', 'p', 'q', 'f']) AS m FROM crawl_fetches),
+f AS (SELECT * EXCLUDE (m),
+        regexp_replace(regexp_replace(lower(m.a), ':(80|443)$', ''), '\\.$', '') AS host,
+        'https://' || regexp_replace(regexp_replace(lower(m.a), ':(80|443)$', ''), '\\.$', '')
+          || CASE WHEN m.p = '' THEN '/' ELSE m.p END
+          || CASE WHEN len({_PARAMS}) > 0 THEN '?' || array_to_string({_PARAMS}, '&') ELSE '' END
+          AS canonical_url
+      FROM parsed)
+"""
+
+CANONICALIZE_URLS_SQL = "WITH " + FETCHES_CTE + "SELECT DISTINCT url, canonical_url, host FROM f"
+
+DISTINCT_URLS_PER_CRAWL_SQL = "WITH " + FETCHES_CTE + """
+SELECT crawl_id, count(*)::BIGINT AS fetches, count_if(http_status = 200)::BIGINT AS ok_fetches,
+  count(DISTINCT canonical_url)::BIGINT AS distinct_urls,
+  count(DISTINCT canonical_url) FILTER (WHERE http_status = 200)::BIGINT AS distinct_ok_urls,
+  count(DISTINCT host)::BIGINT AS distinct_hosts
+FROM f GROUP BY crawl_id
+"""
+
+TOP_HOSTS_BY_BYTES_SQL = "WITH " + FETCHES_CTE + """,
+h AS (SELECT host, sum(coalesce(strlen(body), 0))::BIGINT AS bytes, count(*)::BIGINT AS fetches
+      FROM f WHERE http_status = 200 GROUP BY host)
+SELECT rank::INT AS rank, host, bytes, fetches FROM (
+  SELECT *, row_number() OVER (ORDER BY bytes DESC, host) AS rank FROM h) WHERE rank <= 20
+"""
+
+URLS_NEW_IN_CRAWL_SQL = "WITH " + FETCHES_CTE + """,
+ok AS (SELECT * FROM f WHERE http_status = 200),
+latest AS (SELECT max(crawl_id) AS c FROM f)
+SELECT canonical_url, any_value(host) AS host, min(fetched_at) AS first_fetched_at
+FROM ok, latest WHERE crawl_id = latest.c
+  AND canonical_url NOT IN (SELECT canonical_url FROM ok, latest WHERE crawl_id <> latest.c)
+GROUP BY canonical_url
+"""
+
+URLS_IN_ALL_CRAWLS_SQL = "WITH " + FETCHES_CTE + """
+SELECT canonical_url, any_value(host) AS host, count(*)::BIGINT AS ok_fetches
+FROM f WHERE http_status = 200 GROUP BY canonical_url
+HAVING count(DISTINCT crawl_id) = (SELECT count(DISTINCT crawl_id) FROM crawl_fetches)
+"""
+
+FETCH_HEADERS_LONG_SQL = """
+SELECT fetch_id, (i - 1)::INT AS position, lower(trim(headers[i].name)) AS name, headers[i].value AS value
+FROM (SELECT fetch_id, headers, generate_subscripts(headers, 1) AS i FROM crawl_fetches)
+"""
+
+FETCH_STATUS_ROLLUP_SQL = """
+WITH s AS (SELECT crawl_id, CASE WHEN http_status IS NULL THEN 'failed'
+                                 ELSE (http_status // 100)::VARCHAR || 'xx' END AS status_class,
+                  coalesce(strlen(body), 0) AS b FROM crawl_fetches)
+SELECT crawl_id, status_class, (grouping(crawl_id) + grouping(status_class))::INT AS level,
+  count(*)::BIGINT AS fetches, sum(b)::BIGINT AS bytes
+FROM s GROUP BY ROLLUP (crawl_id, status_class)
+"""
+
+RECRAWL_INTERVALS_SQL = "WITH " + FETCHES_CTE + """
+SELECT fetch_id, canonical_url,
+  lag(fetch_id) OVER w AS prev_fetch_id, lead(fetch_id) OVER w AS next_fetch_id,
+  epoch_us(fetched_at) - epoch_us(lag(fetched_at) OVER w) AS gap_us,
+  CASE WHEN lag(fetch_id) OVER w IS NULL THEN NULL
+       ELSE http_status IS DISTINCT FROM lag(http_status) OVER w END AS status_changed
+FROM f WINDOW w AS (PARTITION BY canonical_url ORDER BY fetched_at, fetch_id)
+"""
+
+_PATTERNS_CTE = """
+p AS (SELECT regexp_replace(lower(trim(pattern)), '\\.$', '') AS pattern, category, added_at, removed_at
+      FROM host_blocklist),
+hits AS (SELECT f.fetch_id, f.host, f.fetched_at, p.* FROM f JOIN p ON
+           (p.pattern NOT LIKE '*.%' AND f.host = p.pattern)
+           OR (p.pattern LIKE '*.%' AND ends_with(f.host, substr(p.pattern, 2))))
+"""
+
+BLOCKLIST_SUFFIX_MATCH_SQL = "WITH " + FETCHES_CTE + "," + _PATTERNS_CTE + """
+SELECT DISTINCT host, pattern, category FROM hits
+"""
+
+BLOCKLISTED_AT_FETCH_TIME_SQL = "WITH " + FETCHES_CTE + "," + _PATTERNS_CTE + """
+SELECT fetch_id, host, fetched_at, list(DISTINCT pattern ORDER BY pattern) AS patterns,
+  list(DISTINCT category ORDER BY category) AS categories
+FROM hits WHERE added_at <= fetched_at AND (removed_at IS NULL OR fetched_at < removed_at)
+GROUP BY fetch_id, host, fetched_at
+"""
+
+HEAVY_HITTER_HOSTS_SQL = "WITH " + FETCHES_CTE + """
+SELECT host, count(*)::BIGINT AS fetches_approx FROM f GROUP BY host
+HAVING count(*) > 0.01 * (SELECT count(*) FROM crawl_fetches)
+"""
