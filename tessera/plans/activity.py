@@ -238,3 +238,128 @@ def weekly_distinct_users(daily_sketches: DataFrame) -> DataFrame:
     """Merge daily sketches (event_date, sketch) into Monday-based weekly estimates."""
     return (daily_sketches.groupBy(monday_of(F.col("event_date")).alias("week"))
             .agg(F.theta_sketch_estimate(F.theta_union_agg("sketch")).cast("long").alias("users_approx")))
+
+
+# ---------------------------------------------------------------- DuckDB statements of the activity jobs
+
+EVENTS_CTE = """
+ing AS (SELECT * FROM activity_log
+        QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1),
+ev AS (SELECT event_id, user_id, session_key, lower(trim(event_type)) AS event_type, event_time, received_at,
+         CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_date, doc_id, value,
+         upper(trim(currency)) AS currency, upper(trim(country)) AS country,
+         client.os AS os, client.app_version AS app_version, payload FROM ing),
+clean AS (SELECT * FROM ev WHERE epoch_us(event_time) - epoch_us(received_at) <= 300000000)
+"""
+
+ACTIVITY_STREAM_INGEST_SQL = "WITH " + EVENTS_CTE + """
+SELECT event_id, user_id, session_key, event_type, event_time, received_at, event_date, doc_id, value,
+  currency, country, os, app_version, payload FROM ev
+"""
+
+LATE_EVENT_AUDIT_SQL = "WITH " + EVENTS_CTE + """,
+l AS (SELECT make_timestamp((epoch_us(received_at) // 3600000000) * 3600000000) AS hour_start,
+        epoch_us(received_at) - epoch_us(event_time) AS lag FROM ev)
+SELECT hour_start, count(*)::BIGINT AS events, count_if(lag > 300000000)::BIGINT AS late,
+  count_if(lag < -300000000)::BIGINT AS ahead, max(lag)::BIGINT AS max_lag_us
+FROM l GROUP BY hour_start
+"""
+
+DAILY_EVENT_TYPE_PIVOT_SQL = "WITH " + EVENTS_CTE + """
+SELECT event_date,
+  count_if(event_type = 'view')::BIGINT AS view, count_if(event_type = 'click')::BIGINT AS click,
+  count_if(event_type = 'search')::BIGINT AS search, count_if(event_type = 'add_to_cart')::BIGINT AS add_to_cart,
+  count_if(event_type = 'purchase')::BIGINT AS purchase, count_if(event_type = 'signup')::BIGINT AS signup,
+  count_if(event_type = 'error')::BIGINT AS error
+FROM clean GROUP BY event_date
+"""
+
+EVENT_WEEKDAY_HOUR_MATRIX_SQL = "WITH " + EVENTS_CTE + """
+SELECT isodow(event_time AT TIME ZONE 'UTC')::INT AS weekday, hour(event_time AT TIME ZONE 'UTC')::INT AS hour,
+  count(*)::BIGINT AS events, count(DISTINCT user_id)::BIGINT AS users
+FROM clean GROUP BY ALL
+"""
+
+EVENT_VALUE_HISTOGRAM_SQL = "WITH " + EVENTS_CTE + """,
+p AS (SELECT CASE WHEN value < 0 THEN -1 WHEN value >= 250 THEN 10 ELSE floor(value / 25)::INT END AS bucket,
+        value::DECIMAL(18,2) AS amount
+      FROM clean WHERE event_type = 'purchase' AND value IS NOT NULL AND NOT isnan(value))
+SELECT bucket::INT AS bucket, CASE WHEN bucket = -1 THEN NULL ELSE bucket * 25 END::DOUBLE AS lower,
+  CASE WHEN bucket = 10 THEN NULL WHEN bucket = -1 THEN 0 ELSE (bucket + 1) * 25 END::DOUBLE AS upper,
+  count(*)::BIGINT AS purchases, sum(amount)::DECIMAL(18,2) AS total
+FROM p GROUP BY bucket
+"""
+
+USER_ROLLING_7D_VALUE_SQL = "WITH " + EVENTS_CTE + """,
+d AS (SELECT user_id, event_date, sum(value::DECIMAL(18,2)) AS day_value, count(*)::BIGINT AS day_purchases
+      FROM clean WHERE event_type = 'purchase' AND user_id IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)
+      GROUP BY user_id, event_date)
+SELECT user_id, event_date, day_value::DECIMAL(18,2) AS day_value, day_purchases,
+  sum(day_value) OVER (PARTITION BY user_id ORDER BY event_date
+                       RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)::DECIMAL(18,2) AS rolling_7d
+FROM d
+"""
+
+RETENTION_COHORTS_SQL = "WITH " + EVENTS_CTE + """,
+a AS (SELECT DISTINCT user_id, date_trunc('week', event_date)::DATE AS week FROM clean WHERE user_id IS NOT NULL),
+c AS (SELECT user_id, min(week) AS cohort_week FROM a GROUP BY user_id),
+s AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY cohort_week)
+SELECT c.cohort_week, ((a.week - c.cohort_week) // 7)::INT AS week_offset, count(*)::BIGINT AS users,
+  any_value(s.cohort_size)::BIGINT AS cohort_size, count(*) / any_value(s.cohort_size) AS share
+FROM a JOIN c USING (user_id) JOIN s USING (cohort_week) GROUP BY 1, 2
+"""
+
+SESSION_EVENT_SEQUENCES_SQL = "WITH " + EVENTS_CTE + """
+SELECT session_key, first(user_id ORDER BY event_time, event_id) AS user_id,
+  list(event_type ORDER BY event_time, event_id) AS types,
+  min(event_time) AS first_event_time, max(event_time) AS last_event_time,
+  last(doc_id ORDER BY event_time, event_id) FILTER (WHERE doc_id IS NOT NULL) AS last_doc_id
+FROM clean WHERE session_key IS NOT NULL GROUP BY session_key
+"""
+
+ACTIVITY_HOURLY_COUNTS_STREAM_SQL = "WITH " + EVENTS_CTE + """,
+h AS (SELECT make_timestamp((epoch_us(event_time) // 3600000000) * 3600000000) AS window_start, * FROM clean)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, event_type,
+  count(*)::BIGINT AS events, count(DISTINCT user_id)::BIGINT AS users
+FROM h GROUP BY window_start, event_type
+"""
+
+ACTIVITY_SESSIONS_STREAM_SQL = "WITH " + EVENTS_CTE + """,
+g AS (SELECT user_id, event_time, event_type,
+        CASE WHEN lag(event_time) OVER w IS NULL OR event_time - lag(event_time) OVER w >= INTERVAL 30 MINUTE
+             THEN 1 ELSE 0 END AS brk
+      FROM clean WHERE user_id IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY event_time)),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY user_id ORDER BY event_time
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*)::BIGINT AS events,
+  count_if(event_type = 'purchase')::BIGINT AS purchases
+FROM s GROUP BY user_id, sid
+"""
+
+STREAM_SLIDING_ACTIVE_USERS_SQL = "WITH " + EVENTS_CTE + """,
+w AS (SELECT user_id, epoch_us(event_time) // 3600000000 - k AS h
+      FROM clean, (SELECT unnest(range(24)) AS k) WHERE user_id IS NOT NULL)
+SELECT make_timestamp(h * 3600000000) AS window_start, make_timestamp(h * 3600000000) + INTERVAL 24 HOUR AS window_end,
+  count(DISTINCT user_id)::BIGINT AS active_users, count(*)::BIGINT AS events
+FROM w GROUP BY h
+"""
+
+STREAM_VIEW_PURCHASE_JOIN_SQL = "WITH " + EVENTS_CTE + """,
+e AS (SELECT * FROM clean WHERE user_id IS NOT NULL AND doc_id IS NOT NULL),
+m AS (SELECT c.event_id AS cart_event_id, c.user_id, c.doc_id, c.event_time AS cart_time,
+        v.event_id AS view_event_id, v.event_time AS view_time,
+        row_number() OVER (PARTITION BY c.event_id ORDER BY v.event_time DESC, v.event_id DESC) AS rn
+      FROM e c JOIN e v ON c.user_id = v.user_id AND c.doc_id = v.doc_id AND v.event_type = 'view'
+        AND v.event_time BETWEEN c.event_time - INTERVAL 10 MINUTE AND c.event_time
+      WHERE c.event_type = 'add_to_cart')
+SELECT cart_event_id, user_id, doc_id, cart_time, view_event_id, view_time FROM m WHERE rn = 1
+"""
+
+STREAM_USER_STATE_SQL = "WITH " + EVENTS_CTE + """
+SELECT user_id, min(event_time) AS first_seen, max(event_time) AS last_seen, count(*)::BIGINT AS events,
+  count_if(event_type = 'purchase')::BIGINT AS purchases,
+  coalesce(sum(value::DECIMAL(18,2)) FILTER (WHERE event_type = 'purchase' AND value IS NOT NULL
+                                             AND NOT isnan(value)), 0)::DECIMAL(18,2) AS net_value,
+  arg_max(event_type, (event_time, event_id)) AS last_event_type
+FROM clean WHERE user_id IS NOT NULL GROUP BY user_id
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators.asof import asof_join
 from tessera.operators.rows import newest_per_key
 from tessera.plans.activity import clean_events
-from tessera.plans.corpus import current_documents
+from tessera.plans.corpus import CURRENT_DOCS_CTE, current_documents
 from tessera.sources import load
 
 
@@ -117,3 +117,52 @@ def format_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     res = spark.createDataFrame(rows, "format string, rows_written bigint, rows_read bigint, rows_matched bigint")
     return res.withColumn("lossless", (F.col("rows_read") == F.col("rows_written")) &
                           (F.col("rows_matched") == F.col("rows_written")))
+
+
+# ---------------------------------------------------------------- DuckDB statements of the annotation jobs
+
+LATEST_LABELS_CTE = """
+lab AS (SELECT * FROM annotations WHERE label IS NOT NULL
+          AND doc_id IN (SELECT doc_id FROM source_docs)
+        QUALIFY row_number() OVER (PARTITION BY doc_id, task, annotator
+                                   ORDER BY labeled_at DESC, annotation_id DESC) = 1)
+"""
+
+LABEL_CONSENSUS_SQL = "WITH " + LATEST_LABELS_CTE + """,
+c AS (SELECT doc_id, task, count(*)::INT AS n, sum(label)::INT AS v FROM lab GROUP BY doc_id, task)
+SELECT doc_id, task, n AS n_annotators, v AS votes_1,
+  CASE WHEN v * 2 > n THEN 1 WHEN v * 2 < n THEN 0 END AS label, greatest(v, n - v) / n AS agreement
+FROM c
+"""
+
+ANNOTATOR_AGREEMENT_SQL = "WITH " + LATEST_LABELS_CTE + """,
+t AS (SELECT doc_id, task, count(*) AS n, sum(label) AS v FROM lab GROUP BY doc_id, task),
+x AS (SELECT lab.annotator, lab.task, lab.label,
+        CASE WHEN t.n - 1 = 0 THEN NULL WHEN (t.v - lab.label) * 2 > t.n - 1 THEN 1
+             WHEN (t.v - lab.label) * 2 < t.n - 1 THEN 0 END AS loo
+      FROM lab JOIN t USING (doc_id, task))
+SELECT annotator, task, count(*)::BIGINT AS labels, count(loo)::BIGINT AS compared,
+  sum(CASE WHEN loo = label THEN 1 ELSE 0 END)::BIGINT AS agreed,
+  CASE WHEN count(loo) > 0 THEN sum(CASE WHEN loo = label THEN 1 ELSE 0 END) / count(loo) END AS agreement
+FROM x GROUP BY annotator, task
+"""
+
+ANNOTATION_ASOF_DOC_VERSION_SQL = """
+WITH v AS (SELECT DISTINCT doc_id, ingested_at, is_deleted FROM source_docs)
+SELECT a.annotation_id, a.doc_id, a.labeled_at, v.ingested_at AS version_ingested_at,
+  v.is_deleted AS version_deleted
+FROM annotations a ASOF LEFT JOIN v ON a.doc_id = v.doc_id AND a.labeled_at >= v.ingested_at
+"""
+
+
+DOCS_WITHOUT_ANNOTATIONS_SQL = "WITH " + CURRENT_DOCS_CTE + """
+SELECT doc_id, source, ingested_at FROM cur
+WHERE doc_id NOT IN (SELECT doc_id FROM annotations WHERE task = 'quality')
+"""
+
+DOCS_ANNOTATIONS_FULL_JOIN_SQL = "WITH " + CURRENT_DOCS_CTE + """,
+a AS (SELECT doc_id, count(*) AS n, count(label) AS l FROM annotations GROUP BY doc_id)
+SELECT coalesce(cur.doc_id, a.doc_id) AS doc_id, cur.source, cur.doc_id IS NOT NULL AS in_corpus,
+  coalesce(a.n, 0)::BIGINT AS n_annotations, coalesce(a.l, 0)::BIGINT AS n_labelled
+FROM cur FULL OUTER JOIN a ON cur.doc_id = a.doc_id
+"""
