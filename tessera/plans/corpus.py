@@ -135,20 +135,25 @@ cur AS (SELECT * FROM latest WHERE NOT is_deleted AND text IS NOT NULL
 
 # ---------------------------------------------------------------- statistics
 
+def count_chars(text: Column, char_class: str) -> Column:
+    """Number of characters of ``char_class`` (a regex class body), computed by
+    deleting runs of all other characters: one regex match per run, not per character."""
+    return F.length(F.regexp_replace(text, f"[^{char_class}]+", ""))
+
+
 def text_stats_columns(text: Column) -> list[Column]:
     n_words = F.regexp_count(text, F.lit("[^ \n]+")).cast("long")
-    letters = F.regexp_count(text, F.lit(r"\p{L}"))
-    word_chars = F.length(text) - F.regexp_count(text, F.lit("[ \n]"))
-    symbols = F.regexp_count(text, F.lit("#")) + F.regexp_count(text, F.lit(r"\.\.\.|…"))
+    letters = count_chars(text, r"\p{L}")
+    word_chars = F.length(text) - count_chars(text, " \n")
+    symbols = count_chars(text, "#") + F.regexp_count(text, F.lit(r"\.\.\.|…"))
     nz = F.when(n_words > 0, n_words)
     return [
         n_words.alias("n_words"),
-        (F.regexp_count(text, F.lit("\n")) + 1).cast("long").alias("n_lines"),
+        (count_chars(text, "\n") + 1).cast("long").alias("n_lines"),
         (word_chars / nz).cast("double").alias("mean_word_len"),
         (F.regexp_count(text, F.lit(r"[^ \n]*\p{L}[^ \n]*")) / nz).cast("double").alias("alpha_word_ratio"),
         (symbols / nz).cast("double").alias("symbol_ratio"),
-        (F.regexp_count(text, F.lit(r"\p{Lu}")) / F.when(letters > 0, letters)).cast("double")
-        .alias("upper_ratio"),
+        (count_chars(text, r"\p{Lu}") / F.when(letters > 0, letters)).cast("double").alias("upper_ratio"),
     ]
 
 
