@@ -260,17 +260,17 @@ SELECT event_id, user_id, session_key, event_type, event_time, received_at, even
 LATE_EVENT_AUDIT_SQL = "WITH " + EVENTS_CTE + """,
 l AS (SELECT make_timestamp((epoch_us(received_at) // 3600000000) * 3600000000) AS hour_start,
         epoch_us(received_at) - epoch_us(event_time) AS lag FROM ev)
-SELECT hour_start, count(*)::BIGINT AS events, count_if(lag > 300000000)::BIGINT AS late,
-  count_if(lag < -300000000)::BIGINT AS ahead, max(lag)::BIGINT AS max_lag_us
+SELECT hour_start, count(*)::BIGINT AS events, count(*) FILTER (WHERE lag > 300000000)::BIGINT AS late,
+  count(*) FILTER (WHERE lag < -300000000)::BIGINT AS ahead, max(lag)::BIGINT AS max_lag_us
 FROM l GROUP BY hour_start
 """
 
 DAILY_EVENT_TYPE_PIVOT_SQL = "WITH " + EVENTS_CTE + """
 SELECT event_date,
-  count_if(event_type = 'view')::BIGINT AS view, count_if(event_type = 'click')::BIGINT AS click,
-  count_if(event_type = 'search')::BIGINT AS search, count_if(event_type = 'add_to_cart')::BIGINT AS add_to_cart,
-  count_if(event_type = 'purchase')::BIGINT AS purchase, count_if(event_type = 'signup')::BIGINT AS signup,
-  count_if(event_type = 'error')::BIGINT AS error
+  count(*) FILTER (WHERE event_type = 'view')::BIGINT AS view, count(*) FILTER (WHERE event_type = 'click')::BIGINT AS click,
+  count(*) FILTER (WHERE event_type = 'search')::BIGINT AS search, count(*) FILTER (WHERE event_type = 'add_to_cart')::BIGINT AS add_to_cart,
+  count(*) FILTER (WHERE event_type = 'purchase')::BIGINT AS purchase, count(*) FILTER (WHERE event_type = 'signup')::BIGINT AS signup,
+  count(*) FILTER (WHERE event_type = 'error')::BIGINT AS error
 FROM clean GROUP BY event_date
 """
 
@@ -332,7 +332,7 @@ g AS (SELECT user_id, event_time, event_type,
 s AS (SELECT *, sum(brk) OVER (PARTITION BY user_id ORDER BY event_time
                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
 SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*)::BIGINT AS events,
-  count_if(event_type = 'purchase')::BIGINT AS purchases
+  count(*) FILTER (WHERE event_type = 'purchase')::BIGINT AS purchases
 FROM s GROUP BY user_id, sid
 """
 
@@ -357,9 +357,9 @@ SELECT cart_event_id, user_id, doc_id, cart_time, view_event_id, view_time FROM
 
 STREAM_USER_STATE_SQL = "WITH " + EVENTS_CTE + """
 SELECT user_id, min(event_time) AS first_seen, max(event_time) AS last_seen, count(*)::BIGINT AS events,
-  count_if(event_type = 'purchase')::BIGINT AS purchases,
+  count(*) FILTER (WHERE event_type = 'purchase')::BIGINT AS purchases,
   coalesce(sum(value::DECIMAL(18,2)) FILTER (WHERE event_type = 'purchase' AND value IS NOT NULL
                                              AND NOT isnan(value)), 0)::DECIMAL(18,2) AS net_value,
-  arg_max(event_type, (event_time, event_id)) AS last_event_type
+  arg_max_null(event_type, (event_time, event_id)) AS last_event_type
 FROM clean WHERE user_id IS NOT NULL GROUP BY user_id
 """

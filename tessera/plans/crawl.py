@@ -335,7 +335,7 @@ f AS (SELECT * EXCLUDE (m),
 CANONICALIZE_URLS_SQL = "WITH " + FETCHES_CTE + "SELECT DISTINCT url, canonical_url, host FROM f"
 
 DISTINCT_URLS_PER_CRAWL_SQL = "WITH " + FETCHES_CTE + """
-SELECT crawl_id, count(*)::BIGINT AS fetches, count_if(http_status = 200)::BIGINT AS ok_fetches,
+SELECT crawl_id, count(*)::BIGINT AS fetches, count(*) FILTER (WHERE http_status = 200)::BIGINT AS ok_fetches,
   count(DISTINCT canonical_url)::BIGINT AS distinct_urls,
   count(DISTINCT canonical_url) FILTER (WHERE http_status = 200)::BIGINT AS distinct_ok_urls,
   count(DISTINCT host)::BIGINT AS distinct_hosts

@@ -26,16 +26,34 @@ def sf001(data_root):
     return f"{data_root}/sf0.01"
 
 
-@pytest.fixture(scope="session")
-def duck(sf001):
+def duck_over(folder):
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
-    for f in os.listdir(sf001):
+    for f in os.listdir(folder):
         if f.endswith(".parquet"):
-            con.sql(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{sf001}/{f}')")
+            con.sql(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{folder}/{f}')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(sf001):
+    return duck_over(sf001)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root):
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    path = f"{data_root}/odd"
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows folder next to the scale folders")
+    return path
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    return duck_over(odd_dir)
+
+
 def norm(v):
     if isinstance(v, float):
         return "nan" if math.isnan(v) else round(v, 6)

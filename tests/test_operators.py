@@ -21,12 +21,13 @@ def test_asof_join_matches_brute_force(spark):
     left += [left[0]]  # a repeated left row stays twice
     right = [(100 + i, rnd.choice([1, 2, 2, 3, None]), ts(rnd.randint(0, 4000))) for i in range(200)]
     right += [(999, 2, right[5][2])]  # equal time, higher id wins
+    right += [(998, 2, None), (997, 1, None)]  # a right row without time never matches
     L = spark.createDataFrame(left, "lid long, k long, t timestamp_ntz")
     R = spark.createDataFrame(right, "rid long, k long, rt timestamp_ntz")
     got = sorted((r.lid, r.rid) for r in asof_join(L, R, ["k"], "t", "rt", "rid", [], 3600, prefix="").collect())
     want = []
     for lid, k, t in left:
-        cands = [(rt, rid) for rid, rk, rt in right if k is not None and rk == k and rt <= t]
+        cands = [(rt, rid) for rid, rk, rt in right if k is not None and rk == k and rt is not None and rt <= t]
         want.append((lid, max(cands)[1] if cands else None))
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
