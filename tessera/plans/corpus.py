@@ -82,22 +82,63 @@ def doc_version_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*DOC_COLUMNS)
 
 
+HISTORY_COLUMNS = ["doc_id", "valid_from", "valid_to", "is_deleted", "is_current", "text_changed"]
+
+
+def _history_rows(versions: DataFrame) -> DataFrame:
+    """History rows for (doc_id, valid_from, is_deleted, text_key, prior_key, known_change)
+    where prior_key is the text key of the version before the first row of a doc
+    (null when the doc has no earlier version) and known_change keeps an already
+    computed text_changed for rows that are only re-closed."""
+    w = Window.partitionBy("doc_id").orderBy("valid_from")
+    prev_key = F.coalesce(F.lag("text_key").over(w), F.col("prior_key"))
+    first = F.lag("valid_from").over(w).isNull() & F.col("prior_key").isNull()
+    return (versions
+            .withColumn("valid_to", F.lead("valid_from").over(w))
+            .withColumn("text_changed",
+                        F.when(F.col("known_change").isNotNull() | F.col("is_open"), F.col("known_change"))
+                        .when(first, F.lit(None).cast("boolean"))
+                        .otherwise(~F.col("text_key").eqNullSafe(prev_key)))
+            .withColumn("is_current", F.col("valid_to").isNull() & ~F.col("is_deleted")))
+
+
+def merge_history(table: ChangeLogTable, batch: DataFrame, rev: int) -> None:
+    """Merge one later feed batch into the history table.
+
+    Only the open version (valid_to null) of each document the batch touches is
+    rewritten, to close it; closed versions are never read back or rewritten.
+    A hidden text key (a digest; null text stays null) decides text_changed.
+    """
+    spark = batch.sparkSession
+    new = (newest_per_key(batch, ["doc_id", "ingested_at"], ["ingested_at"])
+           .select("doc_id", F.col("ingested_at").alias("valid_from"), "is_deleted",
+                   digest(F.col("text")).alias("text_key")))
+    applied = table.applied_batches()
+    if applied:
+        open_rows = (table.read_all().where(F.col("valid_to").isNull())
+                     .join(new.select("doc_id").distinct(), "doc_id", "left_semi")
+                     .select("doc_id", "valid_from", "is_deleted", "text_key",
+                             F.col("text_changed").alias("known_change"), F.lit(True).alias("is_open")))
+    else:
+        open_rows = spark.createDataFrame([], "doc_id bigint, valid_from timestamp, is_deleted boolean, "
+                                              "text_key binary, known_change boolean, is_open boolean")
+    staged = (new.withColumn("known_change", F.lit(None).cast("boolean")).withColumn("is_open", F.lit(False))
+              .unionByName(open_rows).withColumn("prior_key", F.lit(None).cast("binary")))
+    rows = _history_rows(staged).select(*HISTORY_COLUMNS, "text_key", F.lit(rev).alias("__rev"))
+    table.apply(rows, f"{rev:06d}")
+
+
 def doc_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validity intervals of every document version, written as a history table."""
-    feed = load(spark, data_dir, "source_docs")
-    versions = newest_per_key(feed, ["doc_id", "ingested_at"], ["ingested_at"])
-    w = Window.partitionBy("doc_id").orderBy("ingested_at")
-    hist = (versions
-            .withColumn("valid_to", F.lead("ingested_at").over(w))
-            .withColumn("prev_text", F.lag("text").over(w))
-            .withColumn("is_first", F.row_number().over(w) == 1)
-            .select("doc_id", F.col("ingested_at").alias("valid_from"), "valid_to", "is_deleted",
-                    (F.col("valid_to").isNull() & ~F.col("is_deleted")).alias("is_current"),
-                    F.when(F.col("is_first"), F.lit(None).cast("boolean"))
-                     .otherwise(~F.col("text").eqNullSafe(F.col("prev_text"))).alias("text_changed")))
-    out = run_dir(spark, "doc_version_history")
-    hist.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Validity intervals of every document version, built batch by batch (monthly
+    feed batches, applied in ingestion order) into a history table that never
+    rewrites closed versions."""
+    feed = feed_batches(load(spark, data_dir, "source_docs"))
+    table = ChangeLogTable(spark, run_dir(spark, "doc_version_history"), key=["doc_id", "valid_from"],
+                           order=["__rev"])
+    batch_ids = sorted(r.batch_id for r in feed.select("batch_id").distinct().collect())
+    for rev, b in enumerate(batch_ids):
+        merge_history(table, feed.where(F.col("batch_id") == b).drop("batch_id"), rev)
+    return table.read_all().select(*HISTORY_COLUMNS)
 
 
 # ---------------------------------------------------------------- normalization
