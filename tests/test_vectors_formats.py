@@ -1,4 +1,4 @@
-"""Vector search against numpy, k-means against a reference loop, format round trips."""
+"""Vector search against numpy, k-means against a plain numpy loop, format round trips."""
 
 import datetime as dt
 
@@ -39,7 +39,7 @@ def test_exact_knn_matches_numpy(spark):
     assert got == brute_knn(rows, 5)
 
 
-def test_kmeans_matches_reference_loop_and_ann_is_consistent(spark):
+def test_kmeans_matches_numpy_loop_and_ann_is_consistent(spark):
     df, rows = vectors(spark, n=200)
     assign, cent = kmeans(df, "vec_id", "embedding", k=4)
     v = np.array([r[1] for r in rows], dtype=np.float64)
