@@ -73,7 +73,7 @@ def chat_validation_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_training_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid sessions as ordered training records; invalid ones go to a quarantine table."""
-    turns = materialize(load(spark, data_dir, "chat_turns"))
+    turns = load(spark, data_dir, "chat_turns")
     flags = materialize(validate(turns))
     out = run_dir(spark, "chat_training_records")
     flags.where(~F.col("valid")).select("session_id", "flags").write.mode("overwrite").parquet(f"{out}/quarantine")

@@ -228,7 +228,9 @@ def latest_pages(f: DataFrame) -> DataFrame:
 def crawl_to_text_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One text record per canonical page from its latest eligible fetch, blocklisted
     hosts excluded; writes the records and a count of fetches dropped per reason."""
-    f = materialize(fetches(spark, data_dir))
+    # the raw table is scanned twice (pages, drop report) rather than copied:
+    # the report branch reads only status, type and body columns
+    f = fetches(spark, data_dir)
     pages = latest_pages(f)
     blocked = blocklisted_fetches(pages, blocklist_patterns(spark, data_dir)).select("fetch_id")
     kept = pages.join(blocked, "fetch_id", "left_anti")
