@@ -200,9 +200,9 @@ def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     payload parsed, to a clean table; return the quarantined rows."""
     out = run_dir(spark, "payload_quarantine")
     split = materialize(split_payloads(load(spark, data_dir, "activity_log")))
-    split.where(F.col("malformed")).drop("malformed").write.mode("overwrite").parquet(f"{out}/quarantine")
+    split.where(F.col("malformed")).drop("malformed").write.parquet(f"{out}/quarantine")
     (split.where(~F.col("malformed")).withColumn("parsed", F.try_parse_json("payload"))
-     .drop("malformed").write.mode("overwrite").parquet(f"{out}/parsed"))
+     .drop("malformed").write.parquet(f"{out}/parsed"))
     return spark.read.parquet(f"{out}/quarantine").select("event_id", "received_at", "event_type", "payload")
 
 
@@ -228,7 +228,7 @@ def approx_daily_distinct_users(spark: SparkSession, data_dir: str, lg_entries:
     daily = ev.groupBy("event_date").agg(F.theta_sketch_agg("user_id", lg_entries).alias("sketch"),
                                          F.count(F.lit(1)).alias("events"))
     out = run_dir(spark, "approx_daily_distinct_users")
-    daily.write.mode("overwrite").parquet(out)
+    daily.write.parquet(out)
     back = spark.read.parquet(out)
     return back.select("event_date", F.theta_sketch_estimate("sketch").cast("long").alias("users_approx"),
                        "events")

@@ -76,7 +76,7 @@ def chat_training_records(spark: SparkSession, data_dir: str) -> DataFrame:
     turns = load(spark, data_dir, "chat_turns")
     flags = materialize(validate(turns))
     out = run_dir(spark, "chat_training_records")
-    flags.where(~F.col("valid")).select("session_id", "flags").write.mode("overwrite").parquet(f"{out}/quarantine")
+    flags.where(~F.col("valid")).select("session_id", "flags").write.parquet(f"{out}/quarantine")
     meta = turns.groupBy("session_id").agg(F.min("user_id").alias("user_id"), F.min("model_tag").alias("model_tag"))
     msgs = (chosen_turns(turns).groupBy("session_id")
             .agg(F.sort_array(F.collect_list(F.struct("turn_index", "role", "content"))).alias("m")))
@@ -85,7 +85,7 @@ def chat_training_records(spark: SparkSession, data_dir: str) -> DataFrame:
                .select("session_id", "user_id", "model_tag", "n_turns",
                        F.transform("m", lambda x: F.struct(x["role"].alias("role"),
                                                            x["content"].alias("content"))).alias("messages")))
-    records.write.mode("overwrite").parquet(f"{out}/records")
+    records.write.parquet(f"{out}/records")
     return spark.read.parquet(f"{out}/records")
 
 

@@ -294,12 +294,12 @@ def corpus_clean_and_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     per-source count report; return every document with its decision."""
     out = run_dir(spark, "corpus_clean_and_filter")
     result = materialize(clean_and_filter(current_documents(spark, data_dir, "doc_id", "source", "lang_hint", "text")))
-    result.where(F.col("keep")).write.mode("overwrite").parquet(f"{out}/kept")
-    result.where(~F.col("keep")).write.mode("overwrite").parquet(f"{out}/rejected")
+    result.where(F.col("keep")).write.parquet(f"{out}/kept")
+    result.where(~F.col("keep")).write.parquet(f"{out}/rejected")
     written = spark.read.parquet(f"{out}/kept").unionByName(spark.read.parquet(f"{out}/rejected"))
     (written.groupBy("source").agg(F.count_if(F.col("keep")).alias("kept"),
                                    F.count_if(~F.col("keep")).alias("rejected"))
-     .write.mode("overwrite").parquet(f"{out}/report"))
+     .write.parquet(f"{out}/report"))
     return written.select("doc_id", "source", "lang", "text", "keep", "reasons")
 
 
@@ -574,7 +574,7 @@ def dataset_split_and_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = current_documents(spark, data_dir, "doc_id", "source")
     result = split_and_mix(docs, load(spark, data_dir, "source_registry"))
     out = run_dir(spark, "dataset_split_and_mix")
-    result.write.mode("overwrite").partitionBy("split").parquet(out)
+    result.write.partitionBy("split").parquet(out)
     return spark.read.parquet(out).select("doc_id", "source", "split", "in_mix")
 
 
@@ -589,14 +589,25 @@ def partitioned_doc_write(spark: SparkSession, data_dir: str, max_rows: int = 10
             .agg(F.count(F.lit(1)).alias("docs"), F.count_distinct("file").cast("int").alias("files")))
 
 
-def write_partitioned(df: DataFrame, path: str, by: list[str], max_rows: int) -> None:
-    """Partitioned Parquet write with a row cap per file; partitions present in
-    ``df`` replace those on disk, others are left alone."""
+def write_partitioned(df: DataFrame, path: str, by: list[str], max_rows: int, key: str = "doc_id") -> None:
+    """Partitioned Parquet write with a row cap per file.
+
+    Rewriting a partition on a rerun is the point of this writer, so partitions
+    present in ``df`` replace those at ``path``; partitions absent from ``df``
+    are left alone.  Each output partition is split into ceil(rows / max_rows)
+    hash buckets of ``key`` (sizes come from a per-partition count, a table of
+    one row per partition), so a hot partition is written by many tasks, each
+    producing files of about ``max_rows`` rows.
+    """
     spark = df.sparkSession
+    sizes = df.groupBy(*by).agg(F.ceil(F.count(F.lit(1)) / F.lit(max_rows)).cast("int").alias("__n"))
+    salted = (df.join(F.broadcast(sizes), by)
+              .withColumn("__b", F.pmod(F.xxhash64(key), F.col("__n")))
+              .repartition(*by, "__b").drop("__n", "__b"))
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (df.repartition(*by).write.mode("overwrite").option("maxRecordsPerFile", max_rows)
+        (salted.write.mode("overwrite").option("maxRecordsPerFile", max_rows)
          .partitionBy(*by).parquet(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)

@@ -238,7 +238,7 @@ def crawl_to_text_records(spark: SparkSession, data_dir: str) -> DataFrame:
                           extract_page(F.col("body")).alias("p")) \
         .select("canonical_url", "host", "fetch_id", "crawl_id", "fetched_at", "p.lang", "p.title", "p.text")
     out = run_dir(spark, "crawl_to_text_records")
-    records.write.mode("overwrite").parquet(f"{out}/records")
+    records.write.parquet(f"{out}/records")
     reason = (F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), "status")
               .when(~F.coalesce(F.lower("content_type").startswith("text/html"), F.lit(False)), "not_html")
               .when(F.col("body").isNull() | (F.trim("body") == ""), "empty_body"))
@@ -251,7 +251,7 @@ def crawl_to_text_records(spark: SparkSession, data_dir: str) -> DataFrame:
                                                 F.when(F.col("kept").isNull(), "superseded")))
                .where(F.col("reason").isNotNull())
                .groupBy("reason").agg(F.count(F.lit(1)).alias("fetches")))
-    dropped.write.mode("overwrite").parquet(f"{out}/dropped")
+    dropped.write.parquet(f"{out}/dropped")
     return written
 
 

@@ -71,9 +71,9 @@ def train_and_score(spark: SparkSession, data_dir: str, task: str, job: str):
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                         metricName="areaUnderROC").evaluate(test)
     out = run_dir(spark, job)
-    model.write().overwrite().save(f"{out}/model")
+    model.write().save(f"{out}/model")
     spark.createDataFrame([(task, float(auc))], "task string, heldout_auc double") \
-        .write.mode("overwrite").parquet(f"{out}/report")
+        .write.parquet(f"{out}/report")
     return model, auc, out
 
 
@@ -87,7 +87,7 @@ def quality_classifier_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = with_stats(current_documents(spark, data_dir, "doc_id", "text").select(
         "doc_id", normalize_text(F.col("text")).alias("text")))
     positive_probability(model, docs).select("doc_id", F.col("score").alias("quality_score")) \
-        .write.mode("overwrite").parquet(f"{out}/scores")
+        .write.parquet(f"{out}/scores")
     return spark.read.parquet(f"{out}/scores")
 
 
@@ -103,7 +103,7 @@ def toxicity_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
                      normalize_text(F.col("content")).alias("text")))
     scored = positive_probability(model, docs.unionByName(chats))
     scored.select("kind", "id", "turn_index", F.col("score").alias("toxic_score")) \
-        .write.mode("overwrite").parquet(f"{out}/scores")
+        .write.parquet(f"{out}/scores")
     return spark.read.parquet(f"{out}/scores")
 
 
