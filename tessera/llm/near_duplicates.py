@@ -27,12 +27,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, LongType, StructType
 
-from tessera.llm.storage import stored, text_key
+from tessera.llm.storage import stored, text_key, with_keys
 from tessera.llm.words import WHITE, Words, mix, pieces, range_hashes
 from tessera.operators.components import connected_components
 from tessera.sources.tables import load
 
-TREES, PREFIX, HASHES = 16, 3, 384
+TREES, PREFIX, HASHES = 16, 3, 512
 REGION = 2048
 #: Signature hashes that the first and the second pass compare, one byte of each.  Pairs
 #: whose sketches agree in a share of places four standard errors (of 0.4 / sqrt(hashes))
@@ -208,7 +208,7 @@ def _links(sets: DataFrame, texts: DataFrame, size: int, percent: int, complete:
     named = sets.select("set", "key")
     needed = pairs.select(F.explode(F.array("one", "other")).alias("set")).distinct().join(named, "set").select("set", "key")
     held = stored(needed, "candidate-texts")
-    content = texts.join(held.select("key"), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")).join(held, "key")
+    content = with_keys(texts, held.select("key")).groupBy("key").agg(F.first("text").alias("text")).join(held, "key")
     both = (pairs.join(content.select(F.col("set").alias("one"), F.col("text").alias("text_one")), "one")
             .join(content.select(F.col("set").alias("other"), F.col("text").alias("text_other")), "other"))
     links = both.where(_similar(size, percent)("text_one", "text_other")).select("one", "other")
@@ -241,8 +241,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                                                  .unionByName(more), "one", "other"), "components")
     members = stored(profiles.join(groups.withColumnRenamed("node", "set"), "set", "left").select(
         F.col("key").alias("_key"), F.col("n_shingles").alias("_n"), F.coalesce("component", "set").alias("_component")), "members")
-    rows = docs.join(members, text_key(docs[text]) == members["_key"], "left").select(
-        *[docs[f"`{c}`"] for c in docs.columns], "_n", "_component")
+    # The key is a column of its own, so that the join moves no text that nobody reads.
+    rows = docs.withColumn("_key", text_key(F.col(text))).join(members, "_key", "left").drop("_key")
     least = stored(docs.select(F.col(id).alias("_id"), text_key(F.col(text)).alias("_text")).join(members, F.col("_text") == F.col("_key"))
                    .where("_component is not null").groupBy(F.col("_component").alias("_group")).agg(F.min("_id").alias("_least")), "least-ids")
     rows = rows.join(least, F.col("_component") == F.col("_group"), "left")

@@ -22,3 +22,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark, path = df.sparkSession, run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+#: Bits of the filter that ``with_keys`` broadcasts: 4 MB, whatever the number of keys.
+_FILTER_BITS = 1 << 25
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of ``rows`` whose ``key`` occurs in ``keys``.
+
+    A broadcast bitmap of fixed size drops most other rows before the exact semi-join
+    shuffles what is left, so a few wanted texts don't move a whole corpus.
+    """
+    bit = F.pmod(F.xxhash64("key"), F.lit(_FILTER_BITS))
+    maps = (keys.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("_bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("_bits")))
+    place = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    likely = (rows.join(F.broadcast(maps), F.bitmap_bucket_number(bit) == F.col("_bucket"))
+              .where(F.call_function("getbit", byte, (place % 8).cast("int")) == 1).select(*rows.columns))
+    return likely.join(keys, "key", "left_semi")
