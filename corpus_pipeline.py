@@ -30,11 +30,7 @@ def drop_template_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the least id of each near-duplicate group."""
-    found = near_duplicates.near_duplicates(docs.withColumn("_row", F.struct(*docs.columns)))
-    kept = found.where("kept")
-    # Repeated rows share the least id; one of them stays.
-    grouped = kept.where("n_shingles > 0").dropDuplicates(["component_id"]).unionByName(kept.where("n_shingles = 0"))
-    return grouped.select("_row.*")
+    return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

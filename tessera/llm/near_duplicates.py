@@ -215,16 +215,8 @@ def _links(sets: DataFrame, texts: DataFrame, size: int, percent: int, complete:
     return stored(links, "links"), found.where("other is null").select(F.col("one").alias("set"))
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with ``n_shingles``, ``component_id`` and ``kept`` (replacing columns of those names).
-
-    Two documents are linked if their sets of distinct ``shingle_words``-word shingles have
-    a Jaccard similarity of at least ``percent`` / 100; ASCII case does not count.
-    ``component_id`` is the least id that links lead to, and ``kept`` marks the row that
-    has it.  Texts without words are null or blank and are linked with nothing.  Rows that
-    repeat an id are compared like any others; null ids never name a component with others.
-    """
-    spark = docs.sparkSession
+def _grouped(docs: DataFrame, shingle_words: int, percent: int, id: str, text: str) -> DataFrame:
+    """``docs`` with ``_n`` shingles, ``_component``, its least id ``_least`` and how many rows have that id."""
     texts = docs.where(F.col(text).isNotNull()).select(text_key(F.col(text)).alias("key"), F.col(text).alias("text"))
     profiles = stored(texts.select("key", _profile(shingle_words)(F.col("text")).alias("p")).select("key", "p.*")
                       .groupBy("key").agg(*[F.first(c).alias(c) for c in ("n_shingles", "set", "signature")]), "shingle-profiles")
@@ -241,14 +233,38 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                                                  .unionByName(more), "one", "other"), "components")
     members = stored(profiles.join(groups.withColumnRenamed("node", "set"), "set", "left").select(
         F.col("key").alias("_key"), F.col("n_shingles").alias("_n"), F.coalesce("component", "set").alias("_component")), "members")
-    # The key is a column of its own, so that the join moves no text that nobody reads.
-    rows = docs.withColumn("_key", text_key(F.col(text))).join(members, "_key", "left").drop("_key")
-    least = stored(docs.select(F.col(id).alias("_id"), text_key(F.col(text)).alias("_text")).join(members, F.col("_text") == F.col("_key"))
-                   .where("_component is not null").groupBy(F.col("_component").alias("_group")).agg(F.min("_id").alias("_least")), "least-ids")
-    rows = rows.join(least, F.col("_component") == F.col("_group"), "left")
+    ids = (docs.select(F.col(id).alias("_least"), text_key(F.col(text)).alias("_key")).join(members, "_key")
+           .where("_component is not null").groupBy("_component", "_least").count())
+    least = ids.groupBy("_component").agg(F.min_by(F.struct("_least", F.col("count").alias("_same")), F.col("_least")).alias("_first"))
+    # Ids and components are joined first, so that the documents are moved once.
+    found = stored(members.join(least, "_component", "left").select("_key", "_n", "_component", "_first.*"), "near-duplicate-groups")
+    return docs.withColumn("_key", text_key(F.col(text))).join(found, "_key", "left").drop("_key")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with ``n_shingles``, ``component_id`` and ``kept`` (replacing columns of those names).
+
+    Two documents are linked if their sets of distinct ``shingle_words``-word shingles have
+    a Jaccard similarity of at least ``percent`` / 100; ASCII case does not count.
+    ``component_id`` is the least id that links lead to, and ``kept`` marks the row that
+    has it.  Texts without words are null or blank and are linked with nothing.  Rows that
+    repeat an id are compared like any others; null ids never name a component with others.
+    """
+    rows = _grouped(docs, shingle_words, percent, id, text)
     least_id = F.when(F.col("_component").isNull(), F.col(id)).otherwise(F.col("_least"))
     return rows.withColumns({"n_shingles": F.coalesce("_n", F.lit(0)), "component_id": least_id,
-                             "kept": F.col(id).eqNullSafe(least_id)}).drop("_n", "_component", "_group", "_least")
+                             "kept": F.col(id).eqNullSafe(least_id)}).drop("_n", "_component", "_least", "_same")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, that of the least id.
+
+    Of several rows with that id, one stays.  Rows without words all stay.
+    """
+    rows = _grouped(docs, shingle_words, percent, id, text)
+    alone = rows.where(F.col("_component").isNull() | (F.col(id).eqNullSafe(F.col("_least")) & (F.coalesce("_same", F.lit(1)) == 1)))
+    repeated = rows.where(F.col("_component").isNotNull() & F.col(id).eqNullSafe(F.col("_least")) & (F.col("_same") > 1))
+    return alone.unionByName(repeated.dropDuplicates(["_component"])).drop("_n", "_component", "_least", "_same")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ _FILTER_BITS = 1 << 25
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Rows of ``rows`` whose ``key`` occurs in ``keys``.
 
-    A broadcast bitmap of fixed size drops most other rows before the exact semi-join
+    A broadcast bitmap of fixed size drops most other rows before the exact join
     shuffles what is left, so a few wanted texts don't move a whole corpus.
     """
     bit = F.pmod(F.xxhash64("key"), F.lit(_FILTER_BITS))
@@ -41,4 +41,5 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
     likely = (rows.join(F.broadcast(maps), F.bitmap_bucket_number(bit) == F.col("_bucket"))
               .where(F.call_function("getbit", byte, (place % 8).cast("int")) == 1).select(*rows.columns))
-    return likely.join(keys, "key", "left_semi")
+    # An inner join: the optimizer would move a semi-join ahead of the bitmap.
+    return likely.join(keys.distinct(), "key")
