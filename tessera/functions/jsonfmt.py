@@ -20,7 +20,7 @@ def _is_object(text) -> bool | None:
         return None
     try:
         return isinstance(json.loads(text, parse_constant=_reject_constant), dict)
-    except ValueError:
+    except (ValueError, RecursionError):
         return False
 
 

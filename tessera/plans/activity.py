@@ -31,11 +31,13 @@ def utc_hour_start(ts: Column) -> Column:
 
 
 def earliest_delivery(log: DataFrame) -> DataFrame:
-    """One row per event_id: the delivery with the least received_at."""
-    cols = log.columns
-    return (log.groupBy("event_id")
-            .agg(F.min_by(F.struct(*cols), "received_at").alias("r"))
-            .select(*[F.col("r")[c].alias(c) for c in cols]))
+    """One row per event_id: the delivery with the least received_at.
+
+    Each column is picked on its own, by the same order and so from the same row; columns
+    that a job doesn't use are then neither read nor shuffled.
+    """
+    picked = [F.min_by(c, "received_at").alias(c) for c in log.columns if c != "event_id"]
+    return log.groupBy("event_id").agg(*picked).select(*log.columns)
 
 
 def typed_events(rows: DataFrame) -> DataFrame:

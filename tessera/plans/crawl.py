@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.html import extract_page
+from tessera.functions.text import is_blank
 from tessera.functions.urls import canonical_url, link_hosts, url_host
 from tessera.operators.changelog import ChangeLogTable
 from tessera.operators.rows import newest_per_key
@@ -106,6 +107,11 @@ def whole_number(v: Column) -> Column:
     return F.when(F.trim(v).rlike("^[+-]?[0-9]+$"), F.trim(v).try_cast("bigint"))
 
 
+def calendar_time(seconds: Column) -> Column:
+    """Seconds since 1970 as a timestamp; null outside the years 1 to 9999."""
+    return F.timestamp_seconds(F.when(seconds.between(-62135596800, 253402300799), seconds))
+
+
 def header_value_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed values of selected headers per fetch (last occurrence wins)."""
     f = load(spark, data_dir, "crawl_fetches").select("fetch_id", "headers")
@@ -113,7 +119,7 @@ def header_value_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return f.select(
         "fetch_id",
         whole_number(_last_header(h, "content-length")).alias("content_length"),
-        F.timestamp_seconds(whole_number(_last_header(h, "last-modified"))).alias("last_modified"),
+        calendar_time(whole_number(_last_header(h, "last-modified"))).alias("last_modified"),
         F.size(F.filter(h, lambda x: F.lower(F.trim(x["name"])) == "set-cookie")).cast("int").alias("n_cookies"),
         _last_header(h, "server").alias("server"))
 
@@ -216,7 +222,7 @@ def blocklisted_at_fetch_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eligible(f: DataFrame) -> Column:
     return ((F.col("http_status") == 200) & F.lower(F.col("content_type")).startswith("text/html") &
-            F.col("body").isNotNull() & (F.trim(F.col("body")) != ""))
+            ~is_blank(F.col("body")))
 
 
 def latest_pages(f: DataFrame) -> DataFrame:
