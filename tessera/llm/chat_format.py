@@ -10,7 +10,6 @@ rewrites history; texts are then located by probing the finished output instead.
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 from collections.abc import Callable
 
@@ -31,7 +30,7 @@ _TURN = re.compile(r"<\|im_start\|>(.*?)\n(.*?)<\|im_end\|>\n", re.S)
 
 def escape(text: str) -> str:
     """Break up control strings inside a text; ``unescape`` restores it exactly."""
-    return re.sub(r"([<\[]\\*)" + _CONTROL, r"\1\\", text)
+    return re.sub(r"([<\[]\\*)" + _CONTROL, r"\1\\", text) if "<" in text or "[" in text else text
 
 
 def unescape(text: str) -> str:
@@ -50,28 +49,60 @@ def read_turns(formatted: str) -> list[Turn]:
     return [(plain(role), unescape(text)) for role, text in _TURN.findall(formatted)]
 
 
+def _shared(one: str, other: str) -> int:
+    """How many leading characters two strings have in common."""
+    low, high = 0, min(len(one), len(other))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if one[low:middle] == other[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
 def _probe(turns: list[Turn], i: int, template: Template, whole: str) -> tuple[int, int]:
     """Bounds of the text of turn ``i`` in ``whole``; empty if the template leaves it out."""
     one, other = (template([*turns[:i], (turns[i][0], probe), *turns[i + 1:]]) for probe in "01")
-    start = len(os.path.commonprefix([one, other]))
+    start = _shared(one, other)
     if start == len(one):
         return len(whole), len(whole)
     return start, len(whole) - (len(one) - start - 1)
 
 
+def _added(turns: list[Turn], earlier: list[Turn], template: Template, whole: str) -> list[tuple[int, int, int, int]] | None:
+    """What each turn adds to the output of those before it, for which ``earlier`` stands.
+
+    None if an output does not begin with the previous one, or if the additions are not
+    what ``whole`` consists of.
+    """
+    spans, end = [], 0
+    for i, turn in enumerate(turns):
+        prefix = [*earlier[:i], turn]
+        before, now = template(earlier[:i]) if i else "", template(prefix)
+        added = now[len(before):]
+        if not now.startswith(before) or not whole.startswith(added, end):
+            return None
+        text = [end + at - len(before) for at in _probe(prefix, i, template, now)]
+        spans.append((end, end + len(added), *text))
+        end += len(added)
+    return spans if end == len(whole) else None
+
+
 def locate_turns(turns: list[Turn], template: Template) -> tuple[str, list[tuple[int, int, int, int]], bool]:
     """The finished output, ``start, end, text_start, text_end`` of each turn, and whether
-    the template rewrites history (then a turn's span is that of its text)."""
-    spans, before = [], ""
-    for i in range(len(turns)):
-        prefix = turns[:i + 1]
-        now = template(prefix)
-        if not now.startswith(before):
-            whole = template(turns)
-            return whole, [(*at, *at) for at in (_probe(turns, k, template, whole) for k in range(len(turns)))], True
-        spans.append((len(before), len(now), *_probe(prefix, i, template, now)))
-        before = now
-    return before, spans, False
+    the template rewrites history (then a turn's span is that of its text).
+
+    Prefixes are first rendered with short texts in earlier turns, so that a long
+    conversation is not rendered in full for each turn.  If the additions do not make up
+    the finished output, they are rendered again with the real texts.
+    """
+    whole = template(turns)
+    for earlier in ([(role, "0") for role, _ in turns], turns):
+        spans = _added(turns, earlier, template, whole)
+        if spans is not None:
+            return whole, spans, False
+    return whole, [(*at, *at) for at in (_probe(turns, k, template, whole) for k in range(len(turns)))], True
 
 
 _SPAN = StructType()
@@ -88,7 +119,7 @@ def format_conversations(turns: DataFrame, template: Template = marked_turns, co
 
     Turns are ordered by number, then role and text; repeated rows are repeated turns.
     Null roles and texts are empty, and rows without a conversation id form one conversation.
-    The cost of a conversation grows with the square of its number of turns.
+    Each turn renders the markers of all turns before it, but not their texts.
     """
 
     @F.arrow_udf(_FORMATTED)
