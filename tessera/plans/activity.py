@@ -223,23 +223,56 @@ def payload_field_extract(spark: SparkSession, data_dir: str) -> DataFrame:
                          *[json_field(F.col("v"), path, kind).alias(name) for name, path, kind in PAYLOAD_FIELDS])
 
 
-def approx_daily_distinct_users(spark: SparkSession, data_dir: str, lg_entries: int = 15) -> DataFrame:
-    """Distinct users per day from mergeable theta sketches (exact below 2^lg_entries
-    users), with the daily sketches written for merging into longer periods."""
+# Theta sketches are exact below 2^15 users and within about 0.6% (one standard error) above.
+SKETCH_LG_ENTRIES = 15
+
+
+def daily_user_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes one mergeable sketch of the active users of each day, with its number of events."""
     ev = clean_events(spark, data_dir).where(F.col("user_id").isNotNull())
-    daily = ev.groupBy("event_date").agg(F.theta_sketch_agg("user_id", lg_entries).alias("sketch"),
+    daily = ev.groupBy("event_date").agg(F.theta_sketch_agg("user_id", SKETCH_LG_ENTRIES).alias("sketch"),
                                          F.count(F.lit(1)).alias("events"))
-    out = run_dir(spark, "approx_daily_distinct_users")
+    out = run_dir(spark, "daily_user_sketches")
     daily.write.parquet(out)
-    back = spark.read.parquet(out)
-    return back.select("event_date", F.theta_sketch_estimate("sketch").cast("long").alias("users_approx"),
-                       "events")
+    return spark.read.schema(daily.schema).parquet(out)
+
+
+def approx_daily_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per day, estimated from the daily sketches."""
+    return daily_user_sketches(spark, data_dir).select(
+        "event_date", F.theta_sketch_estimate("sketch").cast("long").alias("users_approx"), "events")
+
+
+def weekly_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per week from Monday, merged from the daily sketches without the events."""
+    merged = F.theta_union_agg("sketch", SKETCH_LG_ENTRIES)
+    return (daily_user_sketches(spark, data_dir).groupBy(monday_of(F.col("event_date")).alias("week_start"))
+            .agg(F.theta_sketch_estimate(merged).cast("long").alias("users_approx"), F.sum("events").alias("events")))
 
 
-def weekly_distinct_users(daily_sketches: DataFrame) -> DataFrame:
-    """Merge daily sketches (event_date, sketch) into Monday-based weekly estimates."""
-    return (daily_sketches.groupBy(monday_of(F.col("event_date")).alias("week"))
-            .agg(F.theta_sketch_estimate(F.theta_union_agg("sketch")).cast("long").alias("users_approx")))
+def late_event_drops(events: DataFrame, delays: tuple[int, ...] = (10, 60, 180, 360)) -> DataFrame:
+    """Events per hour, and how many of them a watermark of each delay (in minutes) would drop.
+
+    The watermark trails the greatest event time received before an event.  That is a running
+    maximum within the minute of arrival, and one over the maxima of all earlier minutes, so
+    no task sorts the whole log.
+    """
+    minute_us = 60 * 1_000_000
+    arrived = (events.select(F.unix_micros("received_at").alias("at"), F.unix_micros("event_time").alias("time"))
+               .groupBy("at", F.floor(F.col("time") / HOUR_US).alias("hour"))
+               .agg(F.count(F.lit(1)).alias("n"), F.max("time").alias("time"))
+               .withColumn("minute", F.floor(F.col("at") / minute_us)))
+    earlier = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = arrived.groupBy("minute").agg(F.max("time").alias("time")).select("minute", F.max("time").over(earlier).alias("before"))
+    within = Window.partitionBy("minute").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    seen = (arrived.withColumn("within", F.max("time").over(within)).join(minutes, "minute")
+            .select("hour", "n", F.greatest("before", "within").alias("high")))
+    end = (F.col("hour") + 1) * HOUR_US
+    dropped = [F.sum(F.when(end <= F.col("high") - d * minute_us, F.col("n")).otherwise(0)).alias(f"late_{d}") for d in delays]
+    hours = seen.groupBy("hour").agg(F.sum("n").alias("events"), *dropped)
+    each = F.explode(F.array(*[F.struct(F.lit(d).alias("delay"), F.col(f"late_{d}").alias("dropped")) for d in delays]))
+    return hours.select("hour", "events", each.alias("d")).select(
+        F.col("d.delay").alias("delay_minutes"), F.timestamp_micros(F.col("hour") * HOUR_US).alias("window_start"), "events", "d.dropped")
 
 
 # ---------------------------------------------------------------- DuckDB statements of the activity jobs
@@ -365,3 +398,16 @@ SELECT user_id, min(event_time) AS first_seen, max(event_time) AS last_seen, cou
   arg_max_null(event_type, (event_time, event_id)) AS last_event_type
 FROM clean WHERE user_id IS NOT NULL GROUP BY user_id
 """
+
+WEEKLY_DISTINCT_USERS_SQL = "WITH " + EVENTS_CTE + """
+SELECT date_trunc('week', event_date)::DATE AS week_start, count(DISTINCT user_id)::BIGINT AS users_approx, count(*)::BIGINT AS events
+FROM clean WHERE user_id IS NOT NULL GROUP BY ALL
+"""
+
+STREAM_LATE_EVENT_DROPS_SQL = "WITH " + EVENTS_CTE + """,
+seen AS (SELECT epoch_us(event_time) // 3600000000 AS hour, max(epoch_us(event_time)) OVER (
+           ORDER BY epoch_us(received_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high FROM clean)
+SELECT delay::INT AS delay_minutes, make_timestamp(hour * 3600000000) AS window_start, count(*)::BIGINT AS events,
+  count(*) FILTER (WHERE (hour + 1) * 3600000000 <= high - delay::BIGINT * 60000000)::BIGINT AS dropped
+FROM seen, (VALUES (10), (60), (180), (360)) AS d(delay) GROUP BY ALL
+"""

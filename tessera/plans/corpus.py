@@ -23,7 +23,7 @@ from tessera.functions.text import (is_blank, lang_code, match_tokens, n_ws_toke
                                     normalize_text as normalized, words)
 from tessera.operators.changelog import ChangeLogTable
 from tessera.operators.rows import newest_per_key
-from tessera.session import materialize, run_dir
+from tessera.session import job_dir, materialize, run_dir
 from tessera.sources import load
 
 DOC_COLUMNS = ["doc_id", "source", "ext_id", "url", "title", "text", "lang_hint", "license",
@@ -37,19 +37,19 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     return newest_per_key(feed, ["doc_id"], ["ingested_at"])
 
 
-def current_from_feed(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def current_from_feed(feed: DataFrame, columns: list[str | Column] | None = None) -> DataFrame:
     """Live documents with non-blank text: the 'current documents' of every job.
 
     Only ``columns`` (default: all document columns) travel through the
-    newest-version aggregation, so the scan reads just those columns plus the
-    version keys."""
-    cols = list(columns or DOC_COLUMNS)
-    carried = list(dict.fromkeys(["doc_id", "ingested_at", "is_deleted", "text", *cols]))
-    live = latest_versions(feed.select(*carried)).where(~F.col("is_deleted"))
-    return live.where(~is_blank(F.col("text"))).select(*cols)
+    newest-version aggregation.  They may be expressions, such as a text's length,
+    which are computed before it; texts are shuffled only where they are asked for."""
+    picked = feed.select(*(columns or DOC_COLUMNS))
+    keys = [c for c in ("doc_id", "ingested_at", "is_deleted") if c not in picked.columns]
+    carried = feed.select(*(columns or DOC_COLUMNS), *keys, is_blank(F.col("text")).alias("_blank"))
+    return latest_versions(carried).where(~F.col("is_deleted") & ~F.col("_blank")).select(*picked.columns)
 
 
-def current_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def current_documents(spark: SparkSession, data_dir: str, *columns: str | Column) -> DataFrame:
     """Current documents with ``columns`` (all document columns when none are named)."""
     return current_from_feed(load(spark, data_dir, "source_docs"), list(columns) or None)
 
@@ -71,10 +71,11 @@ def doc_version_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     Each monthly batch is merged into a merge-on-read table keyed by doc_id
     (newest ingested_at wins, deletions are kept as tombstones so an older
     version delivered late cannot resurrect a document).  Batches already
-    applied are skipped, so a rerun after a stop resumes where it stopped.
+    applied are skipped, so a rerun under the same ``tessera.run.id`` resumes
+    where the last one stopped.
     """
     feed = feed_batches(load(spark, data_dir, "source_docs"))
-    table = ChangeLogTable(spark, run_dir(spark, "doc_version_upsert"), key=["doc_id"],
+    table = ChangeLogTable(spark, job_dir(spark, "doc_version_upsert"), key=["doc_id"],
                            order=["ingested_at"], tombstone="is_deleted")
     batch_ids = sorted(r.batch_id for r in feed.select("batch_id").distinct().collect())
     for b in batch_ids:
@@ -133,7 +134,7 @@ def doc_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     feed batches, applied in ingestion order) into a history table that never
     rewrites closed versions."""
     feed = feed_batches(load(spark, data_dir, "source_docs"))
-    table = ChangeLogTable(spark, run_dir(spark, "doc_version_history"), key=["doc_id", "valid_from"],
+    table = ChangeLogTable(spark, job_dir(spark, "doc_version_history"), key=["doc_id", "valid_from"],
                            order=["__rev"])
     batch_ids = sorted(r.batch_id for r in feed.select("batch_id").distinct().collect())
     for rev, b in enumerate(batch_ids):
@@ -427,8 +428,7 @@ def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def docs_above_source_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current documents longer than their source's average length."""
-    docs = current_documents(spark, data_dir, "doc_id", "source", "text").select(
-        "doc_id", "source", F.length("text").cast("long").alias("n_chars"))
+    docs = current_documents(spark, data_dir, "doc_id", "source", F.length("text").cast("long").alias("n_chars"))
     avg = docs.groupBy("source").agg(F.avg("n_chars").alias("source_avg"))
     return (docs.join(avg, "source").where(F.col("n_chars") > F.col("source_avg"))
             .select("doc_id", "source", "n_chars", "source_avg"))
@@ -436,11 +436,11 @@ def docs_above_source_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_stats_by_source_lang(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents, characters, authors and licensed/linked counts per source and language."""
-    docs = current_documents(spark, data_dir, "source", "lang_hint", "text", "meta", "license", "url")
+    docs = current_documents(spark, data_dir, "source", "lang_hint", F.length("text").alias("n_chars"), "meta.author", "license", "url")
     return (docs.groupBy("source", lang_code(F.col("lang_hint")).alias("lang"))
             .agg(F.count(F.lit(1)).alias("docs"),
-                 F.sum(F.length("text")).cast("long").alias("chars"),
-                 F.count_distinct("meta.author").alias("authors"),
+                 F.sum("n_chars").cast("long").alias("chars"),
+                 F.count_distinct("author").alias("authors"),
                  F.count("license").alias("with_license"),
                  F.count("url").alias("with_url")))
 
@@ -448,8 +448,7 @@ def corpus_stats_by_source_lang(spark: SparkSession, data_dir: str) -> DataFrame
 def doc_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, spread, exact median and 90th percentile of words per source, and the
     correlation of words with views."""
-    docs = current_documents(spark, data_dir, "source", "text", "meta").select(
-        "source", n_ws_tokens(F.col("text")).alias("words"), F.col("meta.views").alias("views"))
+    docs = current_documents(spark, data_dir, "source", n_ws_tokens(F.col("text")).alias("words"), F.col("meta.views").alias("views"))
     pairs = F.count(F.when(F.col("views").isNotNull(), F.lit(1)))
     corr = F.corr(F.col("words").cast("double"), F.col("views").cast("double"))
     return (docs.groupBy("source")
@@ -472,8 +471,7 @@ def doc_length_rank_in_source(spark: SparkSession, data_dir: str) -> DataFrame:
     spans a whole source runs over distinct lengths, not over documents; the
     tie order by doc_id is a window over (source, length) only.
     """
-    docs = current_documents(spark, data_dir, "doc_id", "source", "text").select(
-        "doc_id", "source", F.length("text").cast("long").alias("n_chars"))
+    docs = current_documents(spark, data_dir, "doc_id", "source", F.length("text").cast("long").alias("n_chars"))
     hist = docs.groupBy("source", "n_chars").agg(F.count(F.lit(1)).alias("cnt"))
     w = Window.partitionBy("source").orderBy(F.desc("n_chars"))
     ranks = (hist
@@ -497,8 +495,7 @@ def doc_length_rank_in_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_docs_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most viewed current documents of each source."""
-    docs = current_documents(spark, data_dir, "doc_id", "source", "meta").where(F.col("meta.views").isNotNull()) \
-        .select("source", "doc_id", F.col("meta.views").alias("views"))
+    docs = current_documents(spark, data_dir, "source", "doc_id", F.col("meta.views").alias("views")).where("views is not null")
     w = Window.partitionBy("source").orderBy(F.desc("views"), F.asc("doc_id"))
     return (docs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= 5)
             .select("source", "rank", "doc_id", "views"))
@@ -522,7 +519,7 @@ def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_doc_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of words per source (one pass,
     mergeable summaries with 1/10000 rank error)."""
-    docs = current_documents(spark, data_dir, "source", "text").select("source", n_ws_tokens(F.col("text")).alias("w"))
+    docs = current_documents(spark, data_dir, "source", n_ws_tokens(F.col("text")).alias("w"))
     q = F.percentile_approx("w", [0.5, 0.9, 0.99], 10000)
     return (docs.groupBy("source").agg(F.count(F.lit(1)).alias("docs"), q.alias("q"))
             .select("source", "docs", F.col("q")[0].cast("long").alias("p50"),

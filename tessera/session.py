@@ -67,6 +67,17 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{root.rstrip('/')}/{job}/{uuid.uuid4().hex}"
 
 
+def job_dir(spark: SparkSession, job: str) -> str:
+    """The folder in which a resumable ``job`` keeps its table and progress.
+
+    With the setting ``tessera.run.id``, every run under that id gets the same folder and so
+    continues where the last one stopped; without it, each run starts afresh.
+    """
+    run = spark.conf.get("tessera.run.id", None)
+    fresh = run_dir(spark, job)
+    return f"{fresh.rsplit('/', 1)[0]}/run-{run}" if run else fresh
+
+
 def materialize(df):
     """Compute ``df`` once into the shared checkpoint folder and return the stored copy.
 

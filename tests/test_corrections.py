@@ -1,13 +1,15 @@
 """Inputs that jobs once got wrong; all personal data here is made up."""
 
+import datetime as dt
 import time
 
 from pyspark.sql import functions as F
 
 from tessera.functions.jsonfmt import is_json_object
 from tessera.functions.urls import canonical_url
-from tessera.plans import activity, crawl
+from tessera.plans import activity, corpus, crawl, decontam
 from tessera.plans.redaction import redact
+from tessera.streaming import activity as streams
 
 
 def redacted(spark, *texts):
@@ -44,3 +46,64 @@ def test_url_keeps_empty_parameters(spark):
 def test_unused_event_columns_are_not_read(spark, sf001):
     plan = activity.daily_event_type_pivot(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "payload" not in plan
+
+
+def test_benchmark_runs_in_several_blocks(spark):
+    words = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen".split()
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, "short item here"), (3, "nothing")], "doc_id long, text string")
+    evals = spark.createDataFrame([(7, "a", " ".join(words[1:])), (8, "b", "Short, item")], "eval_id long, suite string, prompt string")
+    for block_runs in (1, 1000):
+        found = decontam.decontamination_report(docs, evals, block_runs).orderBy("doc_id").collect()
+        assert [(r.doc_id, r.eval_ids, r.suites) for r in found] == [(1, [7], ["a"]), (2, [8], ["b"])]
+
+
+def log_row(event, kind, minute, received, doc=5):
+    start = dt.datetime(2026, 1, 5)
+    return (event, 1, kind, start + dt.timedelta(minutes=minute), start + dt.timedelta(minutes=received), doc)
+
+
+def write_log(spark, folder, *files):
+    """One file for each list of made-up events, read in this order by a stream."""
+    columns = "event_id bigint, user_id bigint, event_type string, event_time timestamp, received_at timestamp, doc_id bigint"
+    for i, rows in enumerate(files):
+        frame = spark.createDataFrame(rows, columns).selectExpr(
+            "event_id", "user_id", "'s' AS session_key", "event_type", "event_time", "received_at", "doc_id", "1.0D AS value", "'eur' AS currency",
+            "'de' AS country", "named_struct('os', 'x', 'app_version', '1') AS client", "'{}' AS payload")
+        frame.coalesce(1).write.parquet(f"{folder}/part{i}")
+
+
+def ingest_files(spark, folder, count, table):
+    for i in range(count):
+        source = spark.readStream.schema(streams.SCHEMAS["activity_log"]).parquet(f"{folder}/part{i}")
+        streams.ingest(spark, source, table, f"{folder}/checkpoint{i}")
+
+
+def test_earliest_delivery_wins_across_batches(spark, tmp_path):
+    write_log(spark, tmp_path, [log_row(1, "view", 0, 9), log_row(2, "view", 0, 1)], [log_row(1, "view", 0, 3), log_row(2, "view", 0, 4)])
+    ingest_files(spark, tmp_path, 2, f"{tmp_path}/events")
+    got = {r.event_id: r.received_at.minute for r in streams.events_of(spark, f"{tmp_path}/events").collect()}
+    assert got == {1: 3, 2: 1}
+
+
+def test_events_ten_hours_late_are_joined(spark, tmp_path):
+    write_log(spark, tmp_path, [log_row(1, "view", 0, 0), log_row(2, "view", 900, 900)], [log_row(3, "add_to_cart", 5, 901)])
+    table = f"{tmp_path}/events"
+    ingest_files(spark, tmp_path, 2, table)
+    streams.join_late_events(streams.event_stream(spark, table), table, f"{tmp_path}/late", f"{tmp_path}/late-checkpoint")
+    pairs = spark.read.parquet(f"{tmp_path}/late").select("cart_event_id", "view_event_id").distinct().collect()
+    assert [tuple(r) for r in pairs] == [(3, 1)]
+
+
+def test_jobs_resume_under_a_run_id(spark, sf001, tmp_path):
+    spark.conf.set("tessera.output.dir", str(tmp_path))
+    spark.conf.set("tessera.run.id", "nightly")
+    try:
+        for job in (corpus.doc_version_upsert, streams.activity_hourly_counts_stream):
+            first = job(spark, sf001).drop("meta")
+            again = job(spark, sf001).drop("meta")
+            assert first.count() == again.count() and first.exceptAll(again).isEmpty()
+        applied = spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/doc_version_upsert/run-nightly/_applied")
+        assert applied.count() == applied.distinct().count()
+    finally:
+        spark.conf.unset("tessera.output.dir")
+        spark.conf.unset("tessera.run.id")
