@@ -27,6 +27,8 @@ SIZES = (4, 5)
 BUCKETS = 1 << 18
 #: Expected bound on the labelled rows that a model is fitted to, and on the n-grams it weighs.
 TRAINING_ROWS, FEATURES = 20_000, 2_000
+#: The feature vectors are small, and every step of the regression visits each of their partitions.
+TRAINING_PARTITIONS = 12
 #: A score from which a text counts as toxic.
 TOXIC = 0.7
 
@@ -107,7 +109,7 @@ def _regression(rows: DataFrame, buckets: np.ndarray, ratios: np.ndarray) -> tup
         at = np.flatnonzero(np.isin(buckets, ngrams(text), assume_unique=True))
         return Vectors.sparse(len(buckets), at.tolist(), ratios[at].tolist())
 
-    features = rows.select(F.udf(vector, VectorUDT())("text").alias("features"), F.col("label").cast("double").alias("label"))
+    features = rows.select(F.udf(vector, VectorUDT())("text").alias("features"), F.col("label").cast("double").alias("label")).repartition(TRAINING_PARTITIONS)
     model = LogisticRegression(regParam=1e-3, maxIter=50, standardization=False).fit(features)
     return model.coefficients.toArray(), float(model.intercept)
 
