@@ -14,6 +14,7 @@ import re
 from collections.abc import Callable
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,8 +65,13 @@ def codec(rank_path: str, pattern: str = SPLIT_PATTERN) -> tuple[Callable[[Colum
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
         encoding = _encoding(ranks, pattern)
-        ids = [[i for part in stretches(t.as_py() or "") for i in encoding.encode_ordinary(part)] for t in texts]
-        return pa.array(ids, pa.list_(pa.int32()))
+        # Packed stretch by stretch: Python integers of a whole batch would take nine times the memory.
+        ids, ends = [np.zeros(0, np.int32)], [0]
+        for text in texts:
+            own = [np.array(encoding.encode_ordinary(part), np.int32) for part in stretches(text.as_py() or "")]
+            ids += own
+            ends.append(ends[-1] + sum(map(len, own)))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
 
     @F.arrow_udf(BinaryType())
     def decode(ids: pa.Array) -> pa.Array:
