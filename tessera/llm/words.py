@@ -28,7 +28,7 @@ _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 #: Bytes of text handled at once; only a single longer text exceeds it.
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 19
 
 
 def mix(h: np.ndarray) -> np.ndarray:
