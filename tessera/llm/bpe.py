@@ -11,7 +11,7 @@ import base64
 import hashlib
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -52,6 +52,12 @@ def stretches(text: str, size: int = STRETCH) -> list[str]:
     return [*parts, text[at:]]
 
 
+def _id_lists(ids: pa.ListArray) -> Iterator[list[int]]:
+    """The ids of each text, without an Arrow object for every single id."""
+    values, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_pylist()
+    return (values[start:end].tolist() for start, end in zip(ends, ends[1:]))
+
+
 def codec(rank_path: str, pattern: str = SPLIT_PATTERN) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
     """Column functions ``encode`` (text to ids) and ``decode`` (ids to raw bytes).
 
@@ -76,7 +82,7 @@ def codec(rank_path: str, pattern: str = SPLIT_PATTERN) -> tuple[Callable[[Colum
     @F.arrow_udf(BinaryType())
     def decode(ids: pa.Array) -> pa.Array:
         encoding = _encoding(ranks, pattern)
-        return pa.array([encoding.decode_bytes(x.as_py() or []) for x in ids], pa.binary())
+        return pa.array([encoding.decode_bytes(x) for x in _id_lists(ids)], pa.binary())
 
     return encode, decode
 
@@ -88,7 +94,7 @@ def encode_documents(docs: DataFrame, rank_path: str, text: str = "text", to: st
 
 @F.arrow_udf(StringType())
 def _ids_digest(ids: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(",".join(map(str, x.as_py())).encode()).hexdigest() for x in ids])
+    return pa.array([hashlib.sha256(",".join(map(str, x)).encode()).hexdigest() for x in _id_lists(ids)])
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, rank_path: str | None = None) -> DataFrame:
