@@ -597,8 +597,10 @@ def write_partitioned(df: DataFrame, path: str, by: list[str], max_rows: int, ke
     producing files of about ``max_rows`` rows.
     """
     spark = df.sparkSession
-    sizes = df.groupBy(*by).agg(F.ceil(F.count(F.lit(1)) / F.lit(max_rows)).cast("int").alias("__n"))
-    salted = (df.join(F.broadcast(sizes), by)
+    sizes = df.groupBy(*[F.col(c).alias(f"__{c}") for c in by]).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(max_rows)).cast("int").alias("__n"))
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in by]  # rows without a value have a partition too
+    salted = (df.join(F.broadcast(sizes), same).drop(*[f"__{c}" for c in by])
               .withColumn("__b", F.pmod(F.xxhash64(key), F.col("__n")))
               .repartition(*by, "__b").drop("__n", "__b"))
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")

@@ -4,7 +4,8 @@ import itertools
 import random
 
 from tessera.operators.components import connected_components
-from tessera.operators.similarity import exact_jaccard_pairs, minhash_edges
+from tessera.operators.similarity import exact_jaccard_links, exact_jaccard_pairs, minhash_edges
+from tessera.plans.corpus import write_partitioned
 
 
 def random_sets(rnd, n):
@@ -56,3 +57,20 @@ def test_components_on_chain_star_and_pairs(spark):
         want[i] = 500
     want.update({3: 3, 7: 3, 9: 3, 20: 20, 21: 20})
     assert got == want
+
+
+def test_copies_link_to_one_representative(spark):
+    copies = 20_000
+    rows = spark.range(copies).selectExpr("id as doc_id", "array(1L, 2L, 3L, 4L, 5L, 6L, 7L, 8L, 9L) as sh")
+    near = spark.range(copies, copies + 1).selectExpr("id as doc_id", "array(1L, 2L, 3L, 4L, 5L, 6L, 7L, 8L, 9L, 10L) as sh")
+    links = exact_jaccard_links(rows.union(near), 0.8)
+    assert links.count() == copies
+    components = connected_components(links, "a", "b")
+    assert components.where("component = 0").count() == copies + 1
+
+
+def test_partitioned_write_keeps_rows_without_a_partition_value(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a", "x"), (2, None, "y"), (3, None, None), (4, "a", "z")], "doc_id long, source string, text string")
+    write_partitioned(rows, str(tmp_path / "out"), ["source"], max_rows=1)
+    back = spark.read.parquet(str(tmp_path / "out")).select("doc_id", "source", "text")
+    assert sorted(back.collect(), key=lambda r: r.doc_id) == rows.collect()
