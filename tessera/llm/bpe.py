@@ -84,7 +84,8 @@ def codec(rank_path: str, pattern: str = SPLIT_PATTERN) -> tuple[Callable[[Colum
         encoding = _encoding(ranks, pattern)
         return pa.array([encoding.decode_bytes(x) for x in _id_lists(ids)], pa.binary())
 
-    return encode, decode
+    # The optimizer would repeat a deterministic function for every use of its result.
+    return encode.asNondeterministic(), decode
 
 
 def encode_documents(docs: DataFrame, rank_path: str, text: str = "text", to: str = "token_ids") -> DataFrame:
