@@ -5,7 +5,7 @@ then its first ``LEADING`` tokens, where tokens with digits count as variable.
 gathers lines that share this path.  Positions whose tokens are equal in all of them are
 the constant part of the leaf's template; if at least ``CONSTANT`` of the positions are,
 the leaf is one template with variable fields.  Next to it, each distinct sequence of
-tokens, again with digits generalised, is a template of its own.
+tokens of any length, again with digits generalised, is a template of its own.
 
 A template recurs if it occurs between at least ``contexts`` different pairs of neighbour
 lines.  Copies of a whole document repeat the context with the line and so count once.
@@ -36,7 +36,7 @@ _LINE = "leaf long, context long, key binary, line int, tokens int, " + ", ".joi
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Two rows per short line: its path in the tree, and its whole generalised sequence."""
+    """A row for the whole generalised sequence of each line, and one for the path of a short line in the tree."""
     for batch in batches:
         for words in pieces(batch.column("text"), WHITE):
             if not len(words.hashes):
@@ -65,8 +65,11 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             columns = [packed.view(np.int64)[:, i] for i in range(len(_PACKED))]
             names = ["leaf", "context", "key", "line", "tokens", *_PACKED]
             yield pa.RecordBatch.from_arrays([long(path), *shared, pa.array(size[short].astype(np.int32)), *map(long, columns)], names)
-            none = pa.array(np.zeros(len(short), np.int64))
-            yield pa.RecordBatch.from_arrays([long(whole[short]), *shared, pa.array(np.zeros(len(short), np.int32)), *[none] * len(columns)], names)
+            none = pa.array(np.zeros(len(size), np.int64))
+            keys = batch.column("key").take(pa.array(text + words.low))
+            number = line[start] - breaks[words.offsets[text]]
+            yield pa.RecordBatch.from_arrays([long(whole), long(context), keys, pa.array(number.astype(np.int32)),
+                                              pa.array(np.zeros(len(size), np.int32)), *[none] * len(columns)], names)
 
 
 def _varying(column: str) -> Column:
