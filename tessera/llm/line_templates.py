@@ -1,92 +1,101 @@
 """Line dedup with a log-template tree.
 
-A line of ``LEAST_TOKENS`` to ``MOST_TOKENS`` tokens is parsed to a fixed depth: its number of tokens,
-then its first ``LEADING`` tokens, where tokens with digits count as variable.  A leaf
-gathers lines that share this path.  Positions whose tokens are equal in all of them are
-the constant part of the leaf's template; if at least ``CONSTANT`` of the positions are,
-the leaf is one template with variable fields.  Next to it, each distinct sequence of
-tokens of any length, again with digits generalised, is a template of its own.
-
-A template recurs if it occurs between at least ``contexts`` different pairs of neighbour
-lines.  Copies of a whole document repeat the context with the line and so count once.
-Constancy is found with bitwise aggregates over one byte per position, so the most common
-line of a corpus is combined before it is shuffled like any other.
+A line is parsed to a fixed depth: its number of tokens, then its first ``LEADING`` tokens,
+where tokens with digits count as variable.  Lines that share this path are split into
+groups of similar lines: the ``CONSTANT`` share of a line's positions whose tokens are the
+most frequent there is the constant part of its template, the others are variable fields.
+A constant token is at least as frequent as any value of a field, so all lines of a template
+agree on this part, whatever else has the same path.  Next to it, each distinct sequence of
+tokens, again with digits generalised, is a template of its own.
+
+A template recurs if it occurs in at least ``contexts`` documents.  Equal texts count once.
+So do near copies: where ``COPIED`` of a text's tokens lie in lines that others have too, the
+text counts by the least hash of these lines, which is mostly the same in all its copies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.storage import stored, text_key
 from tessera.llm.words import WHITE, pieces, range_hashes
 from tessera.sources.tables import load
 
-LEADING, LEAST_TOKENS, MOST_TOKENS = 3, 4, 32
+LEADING = 3
 CONSTANT = 0.6
+#: Two texts with this share of common tokens have a Jaccard similarity of 0.8.
+COPIED = 8 / 9
 CONTEXTS = 10
 
 _DIGIT = (np.arange(256) >= 48) & (np.arange(256) <= 57)
-_PACKED = [f"p{i}" for i in range(MOST_TOKENS // 8)]
-_LINE = "leaf long, context long, key binary, line int, tokens int, " + ", ".join(f"{p} long" for p in _PACKED)
-
-
-def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for the whole generalised sequence of each line, and one for the path of a short line in the tree."""
-    for batch in batches:
-        for words in pieces(batch.column("text"), WHITE):
-            if not len(words.hashes):
-                continue
-            breaks, digits = (np.concatenate([[0], np.cumsum(found)]) for found in (words.data == 10, _DIGIT[words.data]))
-            tokens = np.where(digits[words.ends] > digits[words.starts], np.uint64(1), words.hashes)
-            text, line = words.text_of(), breaks[words.starts]
-            start = np.flatnonzero(np.concatenate([[True], (line[1:] != line[:-1]) | (text[1:] != text[:-1])]))
-            end = np.append(start[1:], len(tokens))
-            whole, text = range_hashes(tokens, start, end), text[start]
-            edge = np.concatenate([[True], text[1:] != text[:-1], [True]])
-            before = np.where(edge[:-1], np.uint64(0), np.roll(whole, 1))
-            after = np.where(edge[1:], np.uint64(0), np.roll(whole, -1))
-            context = before * np.uint64(3) + after
-            size = end - start
-            short = np.flatnonzero((size >= LEAST_TOKENS) & (size <= MOST_TOKENS))
-            packed = np.zeros((len(short), MOST_TOKENS), np.uint8)
-            for i in range(MOST_TOKENS):
-                held = size[short] > i
-                packed[held, i] = tokens[start[short][held] + i] >> np.uint64(56)
-            path = range_hashes(tokens, start[short], start[short] + np.minimum(size[short], LEADING)) ^ size[short].astype(np.uint64)
-            number = line[start[short]] - breaks[words.offsets[text[short]]]
-            keys = batch.column("key").take(pa.array(text[short] + words.low))
-            long = lambda x: pa.array(np.ascontiguousarray(x).view(np.int64))
-            shared = [long(context[short]), keys, pa.array(number.astype(np.int32))]
-            columns = [packed.view(np.int64)[:, i] for i in range(len(_PACKED))]
-            names = ["leaf", "context", "key", "line", "tokens", *_PACKED]
-            yield pa.RecordBatch.from_arrays([long(path), *shared, pa.array(size[short].astype(np.int32)), *map(long, columns)], names)
-            none = pa.array(np.zeros(len(size), np.int64))
-            keys = batch.column("key").take(pa.array(text + words.low))
-            number = line[start] - breaks[words.offsets[text]]
-            yield pa.RecordBatch.from_arrays([long(whole), long(context), keys, pa.array(number.astype(np.int32)),
-                                              pa.array(np.zeros(len(size), np.int32)), *[none] * len(columns)], names)
-
-
-def _varying(column: str) -> Column:
-    """How many of the eight positions packed in a column differ within a leaf."""
-    changed = F.expr(f"bit_or({column}) ^ bit_and({column})")
-    return sum(((F.shiftrightunsigned(changed, 8 * i).bitwiseAND(255)) != 0).cast("int") for i in range(8))
+_LINE = "key binary, line int, whole long, leaf long, size int, words int"
+
+
+def _lines(split: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each line's generalised sequence, path in the tree and number of tokens, and the words
+    of its text; with ``split``, also its tokens."""
+
+    def run(batches):
+        for batch in batches:
+            for words in pieces(batch.column("text"), WHITE):
+                if not len(words.hashes):
+                    continue
+                breaks, digits = (np.concatenate([[0], np.cumsum(found)]) for found in (words.data == 10, _DIGIT[words.data]))
+                variable = digits[words.ends] > digits[words.starts]
+                tokens = np.where(variable, np.uint64(1), words.hashes)
+                text, line = words.text_of(), breaks[words.starts]
+                start = np.flatnonzero(np.concatenate([[True], (line[1:] != line[:-1]) | (text[1:] != text[:-1])]))
+                end, text = np.append(start[1:], len(tokens)), text[start]
+                size = end - start
+                # A line of numbers only has no constant part and stands for itself.
+                whole = np.where(np.logical_and.reduceat(variable, start), range_hashes(words.hashes, start, end), range_hashes(tokens, start, end))
+                path = range_hashes(tokens, start, start + np.minimum(size, LEADING)) ^ size.astype(np.uint64)
+                columns = {"key": batch.column("key").take(pa.array(text + words.low)),
+                           "line": pa.array((line[start] - breaks[words.offsets[text]]).astype(np.int32)),
+                           "whole": pa.array(whole.view(np.int64)), "leaf": pa.array(path.view(np.int64)),
+                           "size": pa.array(size.astype(np.int32)), "words": pa.array(np.diff(words.first)[text].astype(np.int32))}
+                if split:
+                    columns["tokens"] = pa.ListArray.from_arrays(pa.array(np.append(start, len(tokens)).astype(np.int32)),
+                                                                 pa.array(tokens.astype(np.uint32).view(np.int32)))
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    return run
+
+
+def _similar_lines(lines: DataFrame, contexts: int) -> DataFrame:
+    """``template`` of each distinct sequence ``whole`` whose constant part is frequent."""
+    sequences = stored(lines.groupBy("leaf", "whole").agg(F.first("tokens").alias("tokens"), F.count("*").alias("n")), "line-sequences")
+    spots = sequences.select("leaf", "whole", "n", F.ceil(F.size("tokens") * F.lit(CONSTANT)).cast("int").alias("constant"),
+                             F.posexplode("tokens").alias("at", "token"))
+    frequent = stored(spots.groupBy("leaf", "at", "token").agg(F.sum("n").alias("seen")).where(F.col("seen") >= contexts), "line-tokens")
+    ranked = (spots.join(frequent, ["leaf", "at", "token"]).groupBy("leaf", "whole", "constant")
+              .agg(F.array_sort(F.collect_list(F.struct((-F.col("seen")).alias("rank"), "at", "token"))).alias("ranked")))
+    part = F.array_sort(F.transform(F.slice("ranked", 1, F.col("constant")), lambda x: F.struct(x["at"], x["token"])))
+    return ranked.where(F.size("ranked") >= F.col("constant")).select("whole", F.xxhash64("leaf", part).alias("template"))
 
 
 def recurring_lines(docs: DataFrame, contexts: int = CONTEXTS, text: str = "text") -> DataFrame:
     """``key`` (see ``text_key``) of each distinct text and ``lines``, the numbers from 0 of
     its lines whose template recurs."""
     texts = docs.where(F.col(text).isNotNull()).select(text_key(F.col(text)).alias("key"), F.col(text).alias("text"))
-    lines = texts.mapInArrow(_lines, _LINE)
-    leaves = lines.groupBy("leaf").agg(F.count_distinct("context").alias("contexts"), F.max("tokens").alias("tokens"),
-                                       sum(_varying(p) for p in _PACKED).alias("varying"))
-    recurring = stored(leaves.where((F.col("contexts") >= contexts) & (F.col("varying") <= (1 - CONSTANT) * F.col("tokens"))).select("leaf"), "line-templates")
-    return lines.select("leaf", "key", "line").join(recurring, "leaf", "left_semi").groupBy("key").agg(F.collect_set("line").alias("lines"))
+    lines = texts.mapInArrow(_lines(False), _LINE)
+    shapes = lines.select(F.xxhash64("key").alias("text"), F.explode(F.array("whole", "leaf")).alias("shape"))
+    common = stored(shapes.groupBy("shape").agg(F.count_distinct("text").alias("texts")).where(F.col("texts") >= contexts).select("shape"), "line-shapes")
+    similar = _similar_lines(texts.mapInArrow(_lines(True), f"{_LINE}, tokens array<int>")
+                             .join(common.withColumnRenamed("shape", "leaf"), "leaf", "left_semi"), contexts)
+    templates = stored(common.select(F.col("shape").alias("whole"), F.col("shape").alias("template")).unionByName(similar), "line-templates")
+    found = (lines.join(templates, "whole").groupBy("key", "words")
+             .agg(F.collect_set(F.struct("line", "size", "template")).alias("found")))
+    shared = F.aggregate(F.array_distinct(F.transform("found", lambda x: F.struct(x["line"], x["size"].alias("size")))), F.lit(0), lambda n, x: n + x["size"])
+    source = F.when(shared >= F.col("words") * F.lit(COPIED), F.array_min(F.transform("found", lambda x: x["template"]))).otherwise(F.xxhash64("key"))
+    held = stored(found.select("key", source.alias("source"), "found"), "shared-lines").select("key", "source", F.inline("found"))
+    recurring = stored(held.groupBy("template").agg(F.count_distinct("source").alias("sources")).where(F.col("sources") >= contexts).select("template"), "recurring-templates")
+    return held.join(recurring, "template", "left_semi").groupBy("key").agg(F.collect_set("line").alias("lines"))
 
 
 def drop_recurring_lines(docs: DataFrame, contexts: int = CONTEXTS, text: str = "text", to: str | None = None) -> DataFrame:
