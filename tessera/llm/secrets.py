@@ -4,7 +4,8 @@ Besides fixed patterns (credential assignments, access key ids, long hexadecimal
 lines that contain an assignment are lexed into names and literals.  Names that stand for
 a literal are followed to later assignments, so ``k = "..."`` and then ``password = k``
 marks the literal.  A literal is scored by how sensitive its target names are and by
-whether it looks generated; it is reported from ``REPORT`` on.
+whether it looks generated; it is reported from ``REPORT`` on.  People choose passwords
+and passphrases themselves, so a quoted literal for such a name need not look generated.
 """
 
 from __future__ import annotations
@@ -28,8 +29,12 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 
 #: Parts of names and how much each says that its value is secret.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "token": 0.8, "apikey": 1.0,
-             "credential": 0.9, "credentials": 0.9, "private": 0.6, "auth": 0.6, "key": 0.5, "signature": 0.4}
-REPORT = 1.0
+             "credential": 0.9, "credentials": 0.9, "private": 0.6, "auth": 0.6, "authorization": 0.8, "key": 0.5, "signature": 0.4}
+#: Each name above reaches this with a random literal.
+REPORT = 1.35
+_CHOSEN = re.compile("password|passwd|passphrase|pwd", re.I)
+# The credentials that follow an authentication scheme, as in "Bearer ...".
+_SCHEME = re.compile(r"""[A-Za-z][\w-]*[\x20\t]+([^\s"',;]+)""", re.A)
 # A name, an assignment sign, and a quoted literal, a bare literal or another name.
 _PAIR = re.compile(r"""([A-Za-z_][\w.-]{0,80})["']?[\x20\t]*(?::=|=>|[:=])[\x20\t]*(?:"([^"\n]*)"|'([^'\n]*)'|([^\s"',;(){}\[\]]+))""", re.A)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -48,22 +53,34 @@ def literal_score(literal: str) -> float:
         return 0.0
     counts = Counter(literal)
     entropy = -sum(n / len(literal) * math.log2(n / len(literal)) for n in counts.values())
-    return min(1.0, entropy / 4) * (1.0 if re.search(r"[0-9]", literal) else 0.5)
+    capitals = sum(c.isupper() for c in literal) / len(literal)
+    return min(1.0, entropy / 4) * (1.0 if re.search(r"[0-9]", literal) or 0.25 <= capitals <= 0.75 else 0.5)
+
+
+def chosen_password(name: str, literal: str) -> bool:
+    """Whether a quoted literal is a password or passphrase: neither masked nor a prompt that asks for one."""
+    prompt = re.search(r"\s", literal) and _CHOSEN.search(literal)
+    return bool(_CHOSEN.search(name)) and len(literal) >= 8 and len(set(literal)) > 2 and not prompt
 
 
 def assigned_literals(text: str) -> Iterator[tuple[int, int, float]]:
     """``start, end, score`` of literals that sensitive names receive, directly or through other names."""
-    known: dict[str, tuple[int, int]] = {}
+    known: dict[str, tuple[int, int, bool]] = {}
     for pair in _PAIR.finditer(text):
         kind = next(k for k in (2, 3, 4) if pair[k] is not None)
-        span, value = pair.span(kind), pair[kind]
-        if kind == 4 and value in known:
-            span = known[value]
-            value = text[slice(*span)]
-        known[pair[1]] = span
+        start, end, quoted = *pair.span(kind), kind != 4
+        if not quoted and pair[kind] in known:
+            start, end, quoted = known[pair[kind]]
+        known[pair[1]] = start, end, quoted
         sensitive = name_score(pair[1])
-        if sensitive and (looks := literal_score(value)):
-            yield *span, sensitive * 0.6 + looks * 0.6
+        if not sensitive:
+            continue
+        if "auth" in pair[1].lower() and (scheme := _SCHEME.match(text, start)):
+            start, end = max((start, end), scheme.span(1), key=lambda span: literal_score(text[slice(*span)]))
+        value = text[start:end]
+        looks = 1.0 if quoted and chosen_password(pair[1], value) else literal_score(value)
+        if looks:
+            yield start, end, sensitive + looks
 
 
 def secret_spans(text: str) -> list[tuple[int, int, int]]:
