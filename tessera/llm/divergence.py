@@ -3,8 +3,9 @@
 A document's histogram over character classes and its histogram over common words are
 compared with those of its language by Jensen-Shannon distance.  The language references
 are made from the corpus itself: every document that passes the basic rules adds its
-counts to the reference of the language whose common words it uses most.  Documents too
-short for a stable histogram are not judged by it.
+counts to the reference of the language whose common words it uses most.  Texts under
+``LEAST_CHARS`` characters are not judged by their character classes.  Common words judge
+texts of any length; the shorter a text, the further chance may take it from its language.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ COMMON_WORDS = {
     "es": "al con de del el en es la las los no para por que se su un una y".split(),
     "fr": "au avec dans de des du elle en est et il la le les par pour que qui sur un une".split(),
 }
-#: Least characters for the class histogram and least words for the word histogram.
-LEAST_CHARS, LEAST_WORDS = 200, 300
+#: Least characters for the class histogram, and words below which the permitted word distance grows.
+LEAST_CHARS, STABLE_WORDS = 200, 70
 #: Greatest distances (0 to 1) that a kept document may have.
 MOST_CLASS_DISTANCE, MOST_WORD_DISTANCE = 0.27, 0.3
 
@@ -143,7 +144,7 @@ def _judge(references: np.ndarray) -> Callable[[Column], Column]:
         split, own = len(_CLASSES), references[language]
         classes, common = distance(counts[:, :split], own[:, :split]), distance(counts[:, split:], own[:, split:])
         odd = (counts[:, :split].sum(axis=1) >= LEAST_CHARS) & (classes > MOST_CLASS_DISTANCE)
-        odd |= (base[:, 0] >= LEAST_WORDS) & (common > MOST_WORD_DISTANCE)
+        odd |= common > MOST_WORD_DISTANCE * np.sqrt(np.maximum(1, STABLE_WORDS / np.maximum(base[:, 0], 1)))
         failed = base_failures(base)
         return pa.StructArray.from_arrays([*(pa.array(c) for c in base.T), pa.array(failed), pa.array(~failed & ~odd),
                                            pa.array([_LANGUAGES[i] for i in language], pa.string()), pa.array(classes), pa.array(common)], _VERDICT.names)
