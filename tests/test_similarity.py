@@ -6,6 +6,7 @@ import random
 from tessera.operators.components import connected_components
 from tessera.operators.similarity import exact_jaccard_links, exact_jaccard_pairs, minhash_edges
 from tessera.plans.corpus import write_partitioned
+from tessera.plans.dedup import dedup_clusters
 
 
 def random_sets(rnd, n):
@@ -74,3 +75,14 @@ def test_partitioned_write_keeps_rows_without_a_partition_value(spark, tmp_path)
     write_partitioned(rows, str(tmp_path / "out"), ["source"], max_rows=1)
     back = spark.read.parquet(str(tmp_path / "out")).select("doc_id", "source", "text")
     assert sorted(back.collect(), key=lambda r: r.doc_id) == rows.collect()
+
+
+def test_copies_within_a_large_template_group_share_a_cluster(spark):
+    # Made-up texts: 100 pairs of near copies, all on one template but too different from other pairs.
+    base = [f"t{i}" for i in range(264)]
+    texts = []
+    for i in range(100):
+        own = [f"o{i}x{k}" for k in range(36)]
+        texts += [(i, " ".join(base + own)), (100 + i, " ".join([*(f"c{i}x{k}" for k in range(28)), *base[28:], *own]))]
+    found = dedup_clusters(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.cluster_id for r in found} == {i: i % 100 for i, _ in texts}
