@@ -2,8 +2,9 @@
 
 An n-gram either occurs in a text or not.  Its value is the logarithm of how much more
 often toxic training texts hold it than others do; logistic regression then weighs these
-values.  Training uses at most ``TRAINING_ROWS`` labelled texts, drawn at
-random with a fixed seed; scoring reads every text in full.
+values.  It takes every n-gram whose share differs by more than chance.  Training uses at
+most ``TRAINING_ROWS`` labelled texts, chosen by a hash of their ids; scoring reads every
+text in full.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -25,8 +26,11 @@ from tessera.sources.tables import load
 
 SIZES = (4, 5)
 BUCKETS = 1 << 18
-#: Expected bound on the labelled rows that a model is fitted to, and on the n-grams it weighs.
-TRAINING_ROWS, FEATURES = 20_000, 2_000
+#: Most labelled documents that a model of a corpus is fitted to.
+TRAINING_ROWS = 20_000
+REGULARIZATION = 1e-3
+#: An n-gram counts if its share of texts differs between the classes by so many standard errors.
+ERRORS = 3
 #: The feature vectors are small, and every step of the regression visits each of their partitions.
 TRAINING_PARTITIONS = 12
 #: A score from which a text counts as toxic.
@@ -78,47 +82,53 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "label") -> Model:
-    """Fit a model to rows of ``text`` and a 0/1 ``label``; rows with a null label are left out.
+    """Fit a model to all rows of ``text`` and a 0/1 ``label``; rows with a null label are left out.
 
-    Without both classes, every text gets the share of toxic rows (0.5 without rows).
+    The rows are read several times.  Without both classes, every text gets the share of
+    toxic rows (0.5 without rows).
     """
     rows = labelled.where(F.col(label).isin(0, 1)).select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("label"))
-    share = TRAINING_ROWS / max(rows.count(), 1)
-    rows = stored(rows if share >= 1 else rows.where(F.rand(seed=1) < share), "toxicity-training")
     counts = rows.mapInArrow(_count, "bucket long, clean long, toxic long").groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas()
     total = counts[counts.bucket == -1]
     clean, toxic = (int(total.clean.sum()), int(total.toxic.sum())) if len(total) else (0, 0)
     if not clean or not toxic:
         share = np.clip((toxic + 0.5) / (clean + toxic + 1), 0.001, 0.999)
         return Model(float(np.log(share / (1 - share))), np.zeros(BUCKETS))
-    counts = counts[counts.bucket >= 0]
+    counts, ratios = counts[counts.bucket >= 0], np.zeros(BUCKETS)
     p, q = (counts.toxic + 0.5) / (toxic + 1), (counts.clean + 0.5) / (clean + 1)
-    counts["ratio"] = np.log(p / q)
-    # The n-grams whose share differs most between the classes, in standard errors.
-    counts["strength"] = (p - q).abs() / np.sqrt(p * (1 - p).clip(lower=1e-9) / toxic + q * (1 - q).clip(lower=1e-9) / clean)
-    chosen = counts.sort_values(["strength", "bucket"], ascending=[False, True]).head(FEATURES).sort_values("bucket")
-    buckets, ratios = chosen.bucket.to_numpy(), chosen.ratio.to_numpy()
-    coefficients, bias = _regression(rows, buckets, ratios)
-    weights = np.zeros(BUCKETS)
-    weights[buckets] = ratios * coefficients
-    return Model(bias, weights)
-
-
-def _regression(rows: DataFrame, buckets: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, float]:
-    def vector(text):
-        at = np.flatnonzero(np.isin(buckets, ngrams(text), assume_unique=True))
-        return Vectors.sparse(len(buckets), at.tolist(), ratios[at].tolist())
-
-    features = rows.select(F.udf(vector, VectorUDT())("text").alias("features"), F.col("label").cast("double").alias("label")).repartition(TRAINING_PARTITIONS)
-    model = LogisticRegression(regParam=1e-3, maxIter=50, standardization=False).fit(features)
+    errors = np.sqrt(p * (1 - p) / toxic + q * (1 - q) / clean)
+    ratios[counts.bucket] = np.where((p - q).abs() >= ERRORS * errors, np.log(p / q), 0)
+    coefficients, bias = _regression(rows, ratios)
+    return Model(bias, ratios * coefficients)
+
+
+def _regression(rows: DataFrame, ratios: np.ndarray) -> tuple[np.ndarray, float]:
+    """Coefficients of logistic regression on the ratios of the n-grams that a text holds."""
+
+    @F.arrow_udf(VectorUDT())
+    def vector(texts: pa.Array) -> pa.Array:
+        held = [n[ratios[n] != 0] for n in (ngrams(t.as_py()) for t in texts)]
+        ends = np.cumsum([0, *map(len, held)]).astype(np.int32)
+        at = np.concatenate([np.zeros(0, np.int64), *held])
+        lists = [pa.ListArray.from_arrays(ends, v) for v in (pa.array(at.astype(np.int32)), pa.array(ratios[at]))]
+        return pa.StructArray.from_arrays([pa.array(np.zeros(len(held), np.int8)), pa.array(np.full(len(held), BUCKETS, np.int32)), *lists],
+                                          ["type", "size", "indices", "values"])
+
+    features = rows.repartition(TRAINING_PARTITIONS).select(vector("text").alias("features"), F.col("label").cast("double").alias("label"))
+    model = LogisticRegression(regParam=REGULARIZATION, maxIter=50, standardization=False).fit(features)
     return model.coefficients.toArray(), float(model.intercept)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts and toxicity labels of the documents open to training: a third, by a checksum of
-    the id, is held out.  Ids that labels repeat take the greatest label."""
-    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    return docs.select("doc_id", "text").where(~held_out(F.col("doc_id"))).join(known, "doc_id")
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> DataFrame:
+    """Texts and toxicity labels of at most ``most`` documents open to training, stored.
+
+    A third of all documents, by a checksum of the id, is held out.  Ids that labels
+    repeat take the greatest label.  The labels are chosen by a hash of the id before any
+    text is read, so they can be broadcast and no text moves.
+    """
+    known = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
+             .groupBy("doc_id").agg(F.max("toxic").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    return stored(docs.select("doc_id", "text").join(F.broadcast(stored(known, "toxicity-labels")), "doc_id"), "toxicity-training")
 
 
 def held_out(doc_id: Column) -> Column:
