@@ -390,6 +390,14 @@ m AS (SELECT c.event_id AS cart_event_id, c.user_id, c.doc_id, c.event_time AS c
 SELECT cart_event_id, user_id, doc_id, cart_time, view_event_id, view_time FROM m WHERE rn = 1
 """
 
+ABANDONED_CARTS_STREAM_SQL = "WITH " + EVENTS_CTE + """,
+e AS (SELECT * FROM clean WHERE user_id IS NOT NULL)
+SELECT event_id AS cart_event_id, user_id, doc_id, event_time AS cart_time, value FROM e c
+WHERE event_type = 'add_to_cart' AND event_time + INTERVAL 30 MINUTE < (SELECT max(event_time) FROM e)
+  AND NOT EXISTS (SELECT 1 FROM e p WHERE p.user_id = c.user_id AND p.event_type = 'purchase'
+                    AND p.event_time BETWEEN c.event_time AND c.event_time + INTERVAL 30 MINUTE)
+"""
+
 STREAM_USER_STATE_SQL = "WITH " + EVENTS_CTE + """
 SELECT user_id, min(event_time) AS first_seen, max(event_time) AS last_seen, count(*)::BIGINT AS events,
   count(*) FILTER (WHERE event_type = 'purchase')::BIGINT AS purchases,

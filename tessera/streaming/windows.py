@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.sessions import sessionize
-from tessera.streaming.runner import run_available
+from tessera.streaming.runner import run_available, session_settings
 
 GAP_SECONDS = 1800
+#: A busy user reaches its task as sessions, not as events.
+_MERGE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
 def _counts(each_user: DataFrame, *keys: str) -> DataFrame:
@@ -63,14 +65,9 @@ def user_sessions(stream: DataFrame, stored: DataFrame, revised: DataFrame | Non
     One event can join two sessions, so all sessions of its user are found again if it was revised.
     """
     bought, spark = F.when(purchase, 1).otherwise(0), stream.sparkSession
-    merge = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-    before = spark.conf.get(merge, "false")
-    spark.conf.set(merge, "true")  # a busy user reaches its task as sessions, not as events
-    try:
-        sessions = stream.groupBy("user_id", F.session_window("event_time", f"{GAP_SECONDS} seconds").alias("window"))
+    sessions = stream.groupBy("user_id", F.session_window("event_time", f"{GAP_SECONDS} seconds").alias("window"))
+    with session_settings(spark, _MERGE):
         closed = _written(sessions.agg(F.count("*").alias("events"), F.sum(bought).alias("purchases")), root)
-    finally:
-        spark.conf.set(merge, before)
     held = _open(spark, root, 0).select("key.user_id", F.col("value.session_window").alias("window"), F.col("value.count").alias("events"),
                                         F.col("value.sum").alias("purchases"))
     end = F.col("window.end") - F.expr(f"INTERVAL {GAP_SECONDS} SECONDS")
