@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType, StructField, StructType
 
-SKIP_TAGS = {"script", "style", "nav", "footer", "aside", "noscript", "template", "iframe", "form"}
+SKIP_TAGS = {"script", "style", "nav", "footer", "aside", "noscript", "template", "iframe"}
 BLOCK_TAGS = {"p", "div", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "br", "tr",
               "blockquote", "pre", "section", "article", "header", "table", "dd", "dt", "figcaption"}
 VOID_TAGS = {"br", "img", "hr", "meta", "link", "input", "source", "wbr", "area", "base", "col"}

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BooleanType, StringType
 
 
 def _reject_constant(name):
@@ -32,6 +32,16 @@ def is_json_object(texts: pd.Series) -> pd.Series:
     return texts.map(_is_object)
 
 
+def _plain_object(text) -> str | None:
+    return json.dumps(json.loads(text)) if _is_object(text) else None
+
+
+@pandas_udf(StringType())
+def json_object(texts: pd.Series) -> pd.Series:
+    """The text of a complete JSON object with each key once, the last of repeated ones; else null."""
+    return texts.map(_plain_object)
+
+
 INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 

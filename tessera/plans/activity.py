@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.jsonfmt import is_json_object, json_field
+from tessera.functions.jsonfmt import is_json_object, json_field, json_object
 from tessera.session import materialize, run_dir
 from tessera.sources import load
 
@@ -216,9 +216,8 @@ PAYLOAD_FIELDS = [("ref", "$.ref", "string"), ("q", "$.q", "string"), ("dwell_ms
 
 def payload_field_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed top-level fields of well-formed event payloads."""
-    ev = ingested_events(spark, data_dir).where(F.coalesce(is_json_object(F.col("payload")), F.lit(False)))
-    v = F.try_parse_json("payload")
-    staged = ev.select("event_id", "event_type", v.alias("v"))
+    objects = ingested_events(spark, data_dir).select("event_id", "event_type", json_object("payload").alias("payload"))
+    staged = objects.where(F.col("payload").isNotNull()).select("event_id", "event_type", F.try_parse_json("payload").alias("v"))
     return staged.select("event_id", "event_type",
                          *[json_field(F.col("v"), path, kind).alias(name) for name, path, kind in PAYLOAD_FIELDS])
 

@@ -193,7 +193,7 @@ def text_stats_columns(text: Column) -> list[Column]:
         n_words.alias("n_words"),
         (count_chars(text, "\n") + 1).cast("long").alias("n_lines"),
         (word_chars / nz).cast("double").alias("mean_word_len"),
-        (F.regexp_count(text, F.lit(r"[^ \n]*\p{L}[^ \n]*")) / nz).cast("double").alias("alpha_word_ratio"),
+        (F.regexp_count(text, F.lit(r"(?<![^ \n])[^ \n\p{L}]*+\p{L}")) / nz).cast("double").alias("alpha_word_ratio"),
         (symbols / nz).cast("double").alias("symbol_ratio"),
         (count_chars(text, r"\p{Lu}") / F.when(letters > 0, letters)).cast("double").alias("upper_ratio"),
     ]

@@ -3,8 +3,8 @@
 URLs are canonicalized with JVM expressions (``tessera.functions.urls``).
 Blocklist matching never compares every host with every pattern: each host is
 expanded into its few parent domains, and exact and wildcard patterns become
-equi-joins on host and on parent domain; the pattern table is small and fixed
-in size, so it is broadcast.
+equi-joins on host and on parent domain, which Spark broadcasts while the pattern
+table is small.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from tessera.functions.html import extract_page
 from tessera.functions.text import is_blank
-from tessera.functions.urls import canonical_url, link_hosts, url_host
+from tessera.functions.urls import canonical_url, link_hosts, url_host, without_port
 from tessera.operators.changelog import ChangeLogTable
 from tessera.operators.rows import newest_per_key
-from tessera.session import materialize, run_dir
+from tessera.session import job_dir, materialize, run_dir
 from tessera.sources import load
 
 
@@ -187,10 +187,9 @@ def parent_domains(host: Column) -> Column:
 
 def match_blocklist(hosts: DataFrame, patterns: DataFrame) -> DataFrame:
     """Rows of ``hosts`` (with column host) joined to every matching pattern row."""
-    pats = F.broadcast(patterns)
-    exact = hosts.join(pats.where(F.col("exact").isNotNull()), F.col("host") == F.col("exact"))
+    exact = hosts.join(patterns.where(F.col("exact").isNotNull()), F.col("host") == F.col("exact"))
     expanded = hosts.withColumn("__parent", F.explode(parent_domains(F.col("host"))))
-    wild = expanded.join(pats.where(F.col("domain").isNotNull()), F.col("__parent") == F.col("domain")) \
+    wild = expanded.join(patterns.where(F.col("domain").isNotNull()), F.col("__parent") == F.col("domain")) \
         .drop("__parent")
     return exact.unionByName(wild)
 
@@ -247,7 +246,7 @@ def crawl_to_text_records(spark: SparkSession, data_dir: str) -> DataFrame:
     records.write.parquet(f"{out}/records")
     reason = (F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), "status")
               .when(~F.coalesce(F.lower("content_type").startswith("text/html"), F.lit(False)), "not_html")
-              .when(F.col("body").isNull() | (F.trim("body") == ""), "empty_body"))
+              .when(is_blank(F.col("body")), "empty_body"))
     written = spark.read.parquet(f"{out}/records")
     dropped = (f.select("fetch_id", "http_status", "content_type", "body")
                .withColumn("reason", reason)
@@ -272,7 +271,7 @@ def incremental_crawl_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     f = fetches(spark, data_dir).where(F.col("http_status").isin(200, 404))
     cols = ["canonical_url", "host", "fetch_id", "crawl_id", "fetched_at", "content_type", "body"]
     staged = f.select(*cols, (F.col("http_status") == 404).alias("gone"))
-    table = ChangeLogTable(spark, run_dir(spark, "incremental_crawl_upsert"), key=["canonical_url"],
+    table = ChangeLogTable(spark, job_dir(spark, "incremental_crawl_upsert"), key=["canonical_url"],
                            order=["fetched_at", "fetch_id"], tombstone="gone")
     crawls = sorted(r.crawl_id for r in staged.select("crawl_id").distinct().collect())
     for c in crawls:
@@ -289,7 +288,7 @@ def host_pagerank(spark: SparkSession, data_dir: str, damping: float = 0.85,
     stops when the L1 change drops below ``tol``; every iteration's ranks are
     checkpointed, keeping the plan and the recovery work of one iteration.
     """
-    pages = latest_pages(fetches(spark, data_dir)).select("host", link_hosts(F.col("body")).alias("links"))
+    pages = latest_pages(fetches(spark, data_dir)).select(without_port(F.col("host")).alias("host"), link_hosts(F.col("body")).alias("links"))
     edges = materialize(pages.select(F.col("host").alias("src"), F.explode("links").alias("dst"))
                         .where(F.col("src") != F.col("dst")).distinct())
     nodes = pages.select(F.col("host").alias("node")).unionByName(

@@ -1,12 +1,14 @@
 """Inputs that jobs once got wrong; all personal data here is made up."""
 
 import datetime as dt
+import os
 import time
 
 from pyspark.sql import functions as F
 
-from tessera.functions.jsonfmt import is_json_object
-from tessera.functions.urls import canonical_url
+from tessera.functions.html import extract_page
+from tessera.functions.jsonfmt import is_json_object, json_object
+from tessera.functions.urls import canonical_url, link_hosts, without_port
 from tessera.plans import activity, corpus, crawl, decontam
 from tessera.plans.redaction import redact
 from tessera.streaming import activity as streams
@@ -85,6 +87,47 @@ def test_earliest_delivery_wins_across_batches(spark, tmp_path):
     assert got == {1: 3, 2: 1}
 
 
+def test_streams_forget_events_that_prove_unclean(spark, tmp_path):
+    """An earlier delivery, read later, shows that the client's clock was ahead of the server."""
+    first = [log_row(1, "view", 0, 1), log_row(2, "view", 4, 5), log_row(3, "add_to_cart", 6, 7)]
+    folder = tmp_path / "log"
+    folder.mkdir()
+    spark.conf.set("tessera.output.dir", f"{tmp_path}/out")
+    spark.conf.set("tessera.run.id", "corrected")
+    spark.createDataFrame([], streams.SCHEMAS["source_docs"]).write.parquet(f"{folder}/source_docs.parquet")
+    try:
+        for i, (rows, view) in enumerate([(first, 2), ([log_row(2, "view", 4, -10)], 1)]):
+            write_log(spark, f"{tmp_path}/run{i}", rows)
+            part = next(f for f in os.listdir(f"{tmp_path}/run{i}/part0") if f.endswith(".parquet"))
+            os.link(f"{tmp_path}/run{i}/part0/{part}", f"{folder}/activity_log_{i}.parquet")
+            assert {r.event_id for r in streams.stream_enrich_with_docs(spark, str(folder)).collect()} == {1, 3} | {view}
+            assert [r.view_event_id for r in streams.stream_view_purchase_join(spark, str(folder)).collect()] == [view]
+            assert [r.events for r in streams.stream_user_state(spark, str(folder)).collect()] == [1 + view]
+    finally:
+        spark.conf.unset("tessera.output.dir")
+        spark.conf.unset("tessera.run.id")
+
+
+def test_repeated_payload_keys(spark):
+    rows = spark.createDataFrame([('{"page": 1, "ref": "x", "page": 2}',), ('{"a": 1} b',), (None,)], "p string")
+    assert [r.o for r in rows.select(json_object("p").alias("o")).collect()] == ['{"page": 2, "ref": "x"}', None, None]
+
+
+def test_hosts_and_text_of_odd_pages(spark):
+    page = '<html><form><article><p>All of it</p></article></form><a href="http://b.example:8080/x">b</a></html>'
+    rows = spark.createDataFrame([(page,)], "h string")
+    found = rows.select(extract_page("h").alias("p"), link_hosts(F.col("h")).alias("links"), without_port(F.lit("a.example:8080")).alias("host")).first()
+    assert (found.p.text, found.links, found.host) == ("All of it", ["b.example"], "a.example")
+
+
+def test_word_with_letter_takes_linear_time(spark):
+    stats = lambda text: spark.range(1).select(F.lit(text).alias("t")).select(*corpus.text_stats_columns(F.col("t"))).first().alpha_word_ratio
+    assert stats("1a 2 b3 44 é") == 0.6
+    begin = time.time()
+    stats("7" * 300_000)
+    assert time.time() - begin < 10
+
+
 def test_events_ten_hours_late_are_joined(spark, tmp_path):
     write_log(spark, tmp_path, [log_row(1, "view", 0, 0), log_row(2, "view", 900, 900)], [log_row(3, "add_to_cart", 5, 901)])
     table = f"{tmp_path}/events"

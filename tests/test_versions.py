@@ -9,7 +9,7 @@ from conftest import assert_matches_sql, bag
 from tessera.plans import versions
 from tessera.sources.formats import read_xml, write_xml
 
-NOT_XML = re.compile("[^\t\n\r\x20-퟿-�\U00010000-\U0010ffff]")
+NOT_XML = re.compile("[^\t\n\r\x20-\ud7ff\ue000-\ufffd\U00010000-\U0010ffff]")
 
 
 def cleaned(value):
