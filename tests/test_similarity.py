@@ -3,8 +3,9 @@
 import itertools
 import random
 
+from tessera.operators import similarity
 from tessera.operators.components import connected_components
-from tessera.operators.similarity import exact_jaccard_links, exact_jaccard_pairs, minhash_edges
+from tessera.operators.similarity import candidate_pairs, exact_jaccard_links, exact_jaccard_pairs, minhash_edges
 from tessera.plans.corpus import write_partitioned
 from tessera.plans.dedup import dedup_clusters
 
@@ -60,6 +61,26 @@ def test_components_on_chain_star_and_pairs(spark):
     assert got == want
 
 
+def test_template_group_yields_few_candidates(spark):
+    """Sets that share 85% of their shingles are not similar, and hardly any two are compared."""
+    rnd, size = random.Random(13), 20_000
+    sets = [(i, [*range(85), *(1000 + 15 * i + k for k in range(15))]) for i in range(size)]
+    for i in range(0, 200, 2):  # made near copies of each other
+        sets[i + 1] = (i + 1, sets[i][1][:-1] + [10_000_000 + i])
+    rnd.shuffle(sets)
+    reps = spark.createDataFrame(sets, "rep long, sh array<long>")
+    found = {(r.a, r.b) for r in candidate_pairs(reps, 0.8).collect()}
+    assert {(i, i + 1) for i in range(0, 200, 2)} <= found and len(found) < size
+
+
+def test_split_shingles_give_the_same_pairs(spark, monkeypatch):
+    sets = random_sets(random.Random(14), 80)
+    df = spark.createDataFrame([(i, sorted(s)) for i, s in enumerate(sets)], "doc_id long, sh array<long>")
+    whole = {tuple(r) for r in exact_jaccard_pairs(df, 0.8).collect()}
+    monkeypatch.setattr(similarity, "HOT_SHINGLE", 3)
+    assert {tuple(r) for r in exact_jaccard_pairs(df, 0.8).collect()} == whole != set()
+
+
 def test_copies_link_to_one_representative(spark):
     copies = 20_000
     rows = spark.range(copies).selectExpr("id as doc_id", "array(1L, 2L, 3L, 4L, 5L, 6L, 7L, 8L, 9L) as sh")
