@@ -3,15 +3,17 @@
 A document is the set of its distinct word shingles.  Equal sets are merged first.
 Each distinct set gets a MinHash signature, and the forest lists all signatures in
 several sorted orders, one per tree, each led by other hash functions.  Signatures that
-share at least ``PREFIX`` leading hashes lie next to each other and form a region;
-regions of more than ``REGION`` members are divided where their common prefix gets
-longer, so depth adapts to density.  A sketch of the whole signature picks the members
-of a region worth comparing, and every proposed link is confirmed on the full sets.
-
-Links are found in two passes.  In a dense region (copies of one template) the first
-pass proposes only the best partners and the most central members of the region.  The
-second pass compares what is still apart there, so no dense group is listed pair by
-pair, and no candidate between two components is left out.
+share at least ``PREFIX`` leading hashes lie next to each other and form a region.
+Regions of more than ``REGION`` members are divided where neighbours have the shortest
+common prefix, so that depth adapts to density and the closest neighbours stay together.
+A sketch of the whole signature picks the members of a region worth comparing, and every
+proposed link is confirmed on the full sets.
+
+The forest does not compare all members of some regions: those that were divided, those
+that a partition border cuts, and dense ones (copies of one template), where it proposes
+only the best partners and the most central members.  Their members go through a second,
+exact search (``tessera.llm.rare_shingles``) for links between sets that are still in
+different components.  So no dense group is listed pair by pair, and no link is left out.
 
 At a similarity of exactly 0.8, two sets share no region with a probability of
 (1 - 0.8^3)^16 = 1e-5; at higher similarity, less.
@@ -27,17 +29,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, LongType, StructType
 
+from tessera.llm.rare_shingles import crowded_pairs
 from tessera.llm.storage import stored, text_key, with_keys
-from tessera.llm.words import WHITE, Words, mix, pieces, range_hashes
+from tessera.llm.words import WHITE, mix, pieces, shingle_sets
 from tessera.operators.components import connected_components
 from tessera.sources.tables import load
 
-TREES, PREFIX, HASHES = 16, 3, 512
+TREES, PREFIX = 16, 3
 REGION = 2048
-#: Signature hashes that the first and the second pass compare, one byte of each.  Pairs
-#: whose sketches agree in a share of places four standard errors (of 0.4 / sqrt(hashes))
-#: below the threshold are not worth confirming.
-SKETCH = {False: 96, True: HASHES}
+#: Signature hashes that are compared, one byte of each.  Pairs whose sketches agree in a
+#: share of places four standard errors (of 0.4 / sqrt(hashes)) below the threshold are
+#: not worth confirming.
+SKETCH = 96
+HASHES = TREES * PREFIX + SKETCH
 
 _seeds = mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64)).astype(np.uint32)
 _FLIP, _FACTOR = _seeds[:HASHES, None], _seeds[HASHES:, None] | np.uint32(1)
@@ -45,28 +49,13 @@ _FLIP, _FACTOR = _seeds[:HASHES, None], _seeds[HASHES:, None] | np.uint32(1)
 _PROFILE = StructType().add("n_shingles", LongType()).add("set", BinaryType()).add("signature", BinaryType())
 
 
-def shingle_sets(words: Words, size: int) -> Iterator[np.ndarray]:
-    """Sorted distinct shingle hashes of each text; a text of fewer words is one shingle."""
-    n = np.diff(words.first)
-    short = np.flatnonzero((n > 0) & (n < size))
-    whole = dict(zip(short.tolist(), range_hashes(words.hashes, words.first[short], words.first[short + 1])))
-    at, hashes = words.windows(size)
-    bounds = np.searchsorted(at, words.first)
-    for i in range(len(n)):
-        if i in whole:
-            yield np.array([whole[i]])
-        else:
-            found = np.sort(hashes[bounds[i]:bounds[i + 1]])
-            yield found[np.concatenate([[True], found[1:] != found[:-1]])] if len(found) else found
-
-
 def _signature(shingles: np.ndarray) -> bytes:
     """Leading hashes of all trees in full, then one byte of every hash."""
     least = np.full(HASHES, 0xFFFFFFFF, np.uint32)
     short = mix(shingles).astype(np.uint32)
     for at in range(0, len(short), 2048):
         least = np.minimum(least, ((short[None, at:at + 2048] ^ _FLIP) * _FACTOR).min(axis=1))
-    return least[:TREES * PREFIX].astype(">u4").tobytes() + least[::-1].astype(np.uint8).tobytes()
+    return least[:TREES * PREFIX].astype(">u4").tobytes() + least[TREES * PREFIX:].astype(np.uint8).tobytes()
 
 
 def _profile(size: int) -> Callable[[Column], Column]:
@@ -90,92 +79,98 @@ def _profile(size: int) -> Callable[[Column], Column]:
     return profile
 
 
-def _orders(sketch: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every signature once per tree: its own leading hashes, then a sketch that starts at another place."""
-
-    def run(batches):
-        for batch in batches:
-            if not len(batch):
-                continue
-            signature = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(len(batch), -1)
-            lead, rest = signature[:, :4 * PREFIX * TREES], signature[:, 4 * PREFIX * TREES:][:, :sketch]
-            for tree in range(TREES):
-                label = np.concatenate([lead[:, 4 * PREFIX * tree:4 * PREFIX * (tree + 1)],
-                                        np.roll(rest, -tree * (sketch // TREES), axis=1)], axis=1)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(batch), tree, np.int32)), pa.array([x.tobytes() for x in label], pa.binary()),
-                     batch.column("set"), batch.column("component")], ["tree", "label", "set", "component"])
-
-    return run
-
-
-def _candidates(threshold: float, complete: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    for batch in batches:
+        if not len(batch):
+            continue
+        signature = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(len(batch), -1)
+        lead, sketch = signature[:, :4 * PREFIX * TREES], signature[:, 4 * PREFIX * TREES:]
+        for tree in range(TREES):
+            label = np.concatenate([lead[:, 4 * PREFIX * tree:4 * PREFIX * (tree + 1)],
+                                    np.roll(sketch, -tree * (SKETCH // TREES), axis=1)], axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(batch), tree, np.int32)), pa.array([x.tobytes() for x in label], pa.binary()),
+                 batch.column("set")], ["tree", "label", "set"])
+
+
+def _blocks(label: np.ndarray) -> list[tuple[int, int]]:
+    """Bounds of parts of at most ``REGION`` sorted labels, cut where neighbours share the shortest prefix."""
+    common = np.argmax(np.concatenate([label[1:] != label[:-1], np.ones((len(label) - 1, 1), bool)], axis=1), axis=1)
+    bounds = [0]
+    while len(label) - bounds[-1] > REGION:
+        low = bounds[-1] + REGION // 2
+        bounds.append(low + 1 + int(np.argmin(common[low:low + REGION // 2])))
+    return list(zip(bounds, bounds[1:] + [len(label)]))
+
+
+def _candidates(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Pairs worth confirming from sorted signatures.
 
-    Members of dense regions that the first pass does not list in full come with a null
-    partner.  The complete pass lists every likely pair between different components.
+    Members of regions whose likely pairs are not all listed come with a null partner.
     """
-    hashes = SKETCH[complete]
-    least = int(np.ceil(hashes * threshold - 4 * 0.4 * hashes ** 0.5))
+    least = int(np.ceil(SKETCH * threshold - 4 * 0.4 * SKETCH ** 0.5))
 
-    def region(sketch: np.ndarray, component: np.ndarray) -> tuple[np.ndarray, np.ndarray, bool]:
+    def likely_pairs(sketch: np.ndarray) -> tuple[np.ndarray, np.ndarray, bool]:
         n = len(sketch)
         agree = np.zeros((n, n), np.int16)
         for at in range(0, n, 16):
             agree[at:at + 16] = (sketch[at:at + 16, None] == sketch[None]).sum(axis=2, dtype=np.int16)
-        likely = (agree >= least) & (component[:, None] != component[None])
+        np.fill_diagonal(agree, 0)
+        likely = agree >= least
         left, right = np.nonzero(np.triu(likely))
-        if complete or len(left) <= 8 * n:
-            return left, right, False
+        if len(left) <= 8 * n:
+            return left, right, True
         agree[~likely] = 0
         central = np.argsort(-agree.sum(axis=1, dtype=np.int64))[:3]
         best = np.argpartition(-agree, 2, axis=1)[:, :3]
         left = np.repeat(np.arange(n), 6)
         right = np.concatenate([best, np.tile(central, (n, 1))], axis=1).ravel()
         kept = likely[left, right]
-        return left[kept], right[kept], True
+        return left[kept], right[kept], False
 
-    def emit(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    def emit(rows: pa.Table, cut_before: bool, cut_after: bool) -> pa.RecordBatch:
+        """Pairs of whole regions; the first and the last may go on outside ``rows`` if cut there."""
         label = np.frombuffer(b"".join(rows["label"].to_pylist()), np.uint8).reshape(len(rows), -1)
         tree, sets = rows["tree"].to_numpy(), np.array(rows["set"].to_pylist(), object)
-        component = np.unique(np.array(rows["component"].to_pylist(), object), return_inverse=True)[1]
         new = np.concatenate([[True], (tree[1:] != tree[:-1]) | (label[1:, :4 * PREFIX] != label[:-1, :4 * PREFIX]).any(axis=1)])
         first = np.flatnonzero(new)
         size = np.diff(np.append(first, len(rows)))
+        partial = size > REGION
+        partial[0] |= cut_before
+        partial[-1] |= cut_after
         one, other = [], []
-        for start, count in zip(first[size > 1], size[size > 1]):
-            for low in range(start, start + count, REGION):
-                high = min(low + REGION, start + count)
-                left, right, dense = region(label[low:high, 4 * PREFIX:], component[low:high])
-                one.extend(sets[low + left])
-                other.extend(sets[low + right])
-                if dense:
-                    one.extend(sets[low:high])
+        for start, count, listed in zip(*(x[(size > 1) | partial] for x in (first, size, ~partial))):
+            for low, high in _blocks(label[start:start + count]):
+                left, right, whole = likely_pairs(label[start + low:start + high, 4 * PREFIX:]) if high - low > 1 else ([], [], True)
+                one.extend(sets[start + low:start + high][left] if len(left) else [])
+                other.extend(sets[start + low:start + high][right] if len(right) else [])
+                if not (listed and whole):
+                    one.extend(sets[start + low:start + high])
                     other.extend([None] * (high - low))
-        yield pa.RecordBatch.from_arrays([pa.array(one, pa.binary()), pa.array(other, pa.binary())], ["one", "other"])
+        return pa.RecordBatch.from_arrays([pa.array(one, pa.binary()), pa.array(other, pa.binary())], ["one", "other"])
 
     def run(batches):
-        held, total = [], 0
+        region = lambda rows, i: (rows["tree"][i].as_py(), rows["label"][i].as_py()[:4 * PREFIX])
+        held, cut = None, True  # what lies before the first row is in another partition
         for batch in batches:
             if not len(batch):
                 continue
-            lead = [(t, x[:4 * PREFIX]) for t, x in zip((batch.column("tree")[0].as_py(), batch.column("tree")[-1].as_py()),
-                                                        (batch.column("label")[0].as_py(), batch.column("label")[-1].as_py()))]
-            held.append(batch)
-            total += len(batch)
-            if lead[0] == lead[1] and total < 4 * REGION:
+            table = pa.Table.from_batches([batch])
+            held = pa.concat_tables([held, table]) if held else table
+            if len(held) < 4 * REGION:
                 continue
-            rows = pa.Table.from_batches(held)
-            cut = len(rows)
-            while cut > max(0, len(rows) - REGION) and (rows["tree"][cut - 1].as_py(), rows["label"][cut - 1].as_py()[:4 * PREFIX]) == lead[1]:
-                cut -= 1
-            if cut == len(rows) - REGION:
-                cut = len(rows)
-            if cut:
-                yield from emit(rows.slice(0, cut))
-            held, total = rows.slice(cut).to_batches(), len(rows) - cut
-        if total:
-            yield from emit(pa.Table.from_batches(held))
+            # The last region may go on in the next batch; it waits unless it fills all rows held.
+            end, last = len(held), region(held, -1)
+            low, high = 0, end - 1
+            while low < high:
+                middle = (low + high) // 2
+                low, high = (low, middle) if region(held, middle) == last else (middle + 1, high)
+            end = low or end
+            yield emit(held.slice(0, end), cut, not low)
+            held, cut = held.slice(end) if low else None, not low
+        if held:
+            yield emit(held, cut, True)
 
     return run
 
@@ -198,47 +193,56 @@ def _similar(size: int, percent: int) -> Callable[[Column, Column], Column]:
     return similar
 
 
-def _links(sets: DataFrame, texts: DataFrame, size: int, percent: int, complete: bool) -> tuple[DataFrame, DataFrame]:
-    """Confirmed links between sets, and the members of dense regions."""
-    listed = (sets.select("signature", "set", "component").mapInArrow(_orders(SKETCH[complete]), "tree int, label binary, set binary, component binary")
-              .repartitionByRange("tree", "label", "set").sortWithinPartitions("tree", "label", "set"))
-    found = stored(listed.mapInArrow(_candidates(percent / 100, complete), "one binary, other binary").select(
-        F.least("one", "other").alias("one"), F.when(F.col("other").isNotNull(), F.greatest("one", "other")).alias("other")).distinct(), "candidates")
-    pairs = found.where("other is not null")
-    named = sets.select("set", "key")
-    needed = pairs.select(F.explode(F.array("one", "other")).alias("set")).distinct().join(named, "set").select("set", "key")
-    held = stored(needed, "candidate-texts")
-    content = with_keys(texts, held.select("key")).groupBy("key").agg(F.first("text").alias("text")).join(held, "key")
+def _confirmed(pairs: DataFrame, content: DataFrame, size: int, percent: int) -> DataFrame:
+    """The ``pairs`` (one, other) of sets whose texts in ``content`` (set, text) are similar."""
     both = (pairs.join(content.select(F.col("set").alias("one"), F.col("text").alias("text_one")), "one")
             .join(content.select(F.col("set").alias("other"), F.col("text").alias("text_other")), "other"))
-    links = both.where(_similar(size, percent)("text_one", "text_other")).select("one", "other")
-    return stored(links, "links"), found.where("other is null").select(F.col("one").alias("set"))
+    return stored(both.where(_similar(size, percent)("text_one", "text_other")).select("one", "other"), "links")
+
+
+def _content(texts: DataFrame, named: DataFrame) -> DataFrame:
+    """``named`` (key, set, ...) with the text of each key."""
+    return with_keys(texts, named.select("key")).groupBy("key").agg(F.first("text").alias("text")).join(named, "key").drop("key")
+
+
+def _components(sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """``node`` and ``component`` of all ``sets`` (set, key, signature) with links."""
+    listed = (sets.select("signature", "set").mapInArrow(_orders, "tree int, label binary, set binary")
+              .repartitionByRange("tree", "label", "set").sortWithinPartitions("tree", "label", "set"))
+    found = stored(listed.mapInArrow(_candidates(percent / 100), "one binary, other binary").select(
+        F.least("one", "other").alias("one"), F.when(F.col("other").isNotNull(), F.greatest("one", "other")).alias("other")).distinct(), "candidates")
+    pairs, named = found.where("other is not null"), sets.select("set", "key")
+    needed = pairs.select(F.explode(F.array("one", "other")).alias("set")).distinct()
+    links = _confirmed(pairs, _content(texts, stored(needed.join(named, "set"), "candidate-texts")), size, percent)
+    groups = stored(connected_components(links, "one", "other"), "components")
+    partial = found.where("other is null").select(F.col("one").alias("set"))
+    crowd = (named.join(partial, "set").join(groups.withColumnRenamed("node", "set"), "set", "left")
+             .withColumn("component", F.coalesce("component", "set")))
+    content = stored(_content(texts, stored(crowd, "crowded-sets")), "crowded-texts")
+    more = _confirmed(crowded_pairs(content, size, percent), content, size, percent)
+    if more.isEmpty():
+        return groups
+    known = groups.select(F.col("node").alias("one"), F.col("component").alias("other"))
+    return stored(connected_components(known.unionByName(more), "one", "other"), "components")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, percent: int, id: str, text: str) -> DataFrame:
-    """``docs`` with ``_n`` shingles, ``_component``, its least id ``_least`` and how many rows have that id."""
+    """Each row of ``docs`` as ``row``, with its ``id``, number of shingles ``n`` and ``component``,
+    the least id ``least`` of that and how many rows have it (``same``)."""
     texts = docs.where(F.col(text).isNotNull()).select(text_key(F.col(text)).alias("key"), F.col(text).alias("text"))
     profiles = stored(texts.select("key", _profile(shingle_words)(F.col("text")).alias("p")).select("key", "p.*")
                       .groupBy("key").agg(*[F.first(c).alias(c) for c in ("n_shingles", "set", "signature")]), "shingle-profiles")
     sets = stored(profiles.where("n_shingles > 0").groupBy("set").agg(F.min("key").alias("key"), F.first("signature").alias("signature")), "shingle-sets")
-    apart = sets.withColumn("component", F.col("set"))
-    links, dense = _links(apart, texts, shingle_words, percent, complete=False)
-    groups = stored(connected_components(links, "one", "other"), "components")
-    if not dense.isEmpty():
-        rest = (sets.join(dense, "set", "left_semi").join(groups.withColumnRenamed("node", "set"), "set", "left")
-                .withColumn("component", F.coalesce("component", "set")))
-        more, _ = _links(rest, texts, shingle_words, percent, complete=True)
-        if not more.isEmpty():
-            groups = stored(connected_components(groups.select(F.col("node").alias("one"), F.col("component").alias("other"))
-                                                 .unionByName(more), "one", "other"), "components")
+    groups = _components(sets, texts, shingle_words, percent)
     members = stored(profiles.join(groups.withColumnRenamed("node", "set"), "set", "left").select(
-        F.col("key").alias("_key"), F.col("n_shingles").alias("_n"), F.coalesce("component", "set").alias("_component")), "members")
-    ids = (docs.select(F.col(id).alias("_least"), text_key(F.col(text)).alias("_key")).join(members, "_key")
-           .where("_component is not null").groupBy("_component", "_least").count())
-    least = ids.groupBy("_component").agg(F.min_by(F.struct("_least", F.col("count").alias("_same")), F.col("_least")).alias("_first"))
+        "key", F.col("n_shingles").alias("n"), F.coalesce("component", "set").alias("component")), "members")
+    ids = (docs.select(F.col(id).alias("least"), text_key(F.col(text)).alias("key")).join(members, "key")
+           .where("component is not null").groupBy("component", "least").count())
+    least = ids.groupBy("component").agg(F.min_by(F.struct("least", F.col("count").alias("same")), F.col("least")).alias("first"))
     # Ids and components are joined first, so that the documents are moved once.
-    found = stored(members.join(least, "_component", "left").select("_key", "_n", "_component", "_first.*"), "near-duplicate-groups")
-    return docs.withColumn("_key", text_key(F.col(text))).join(found, "_key", "left").drop("_key")
+    found = stored(members.join(least, "component", "left").select("key", "n", "component", "first.*"), "near-duplicate-groups")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id).alias("id"), text_key(F.col(text)).alias("key"))
+    return rows.join(found, "key", "left").drop("key")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -251,9 +255,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     repeat an id are compared like any others; null ids never name a component with others.
     """
     rows = _grouped(docs, shingle_words, percent, id, text)
-    least_id = F.when(F.col("_component").isNull(), F.col(id)).otherwise(F.col("_least"))
-    return rows.withColumns({"n_shingles": F.coalesce("_n", F.lit(0)), "component_id": least_id,
-                             "kept": F.col(id).eqNullSafe(least_id)}).drop("_n", "_component", "_least", "_same")
+    least_id = F.when(F.col("component").isNull(), F.col("id")).otherwise(F.col("least"))
+    added = {"n_shingles": F.coalesce("n", F.lit(0)), "component_id": least_id, "kept": F.col("id").eqNullSafe(least_id)}
+    return rows.select(*[F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in added],
+                       *[value.alias(name) for name, value in added.items()])
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -262,9 +267,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     Of several rows with that id, one stays.  Rows without words all stay.
     """
     rows = _grouped(docs, shingle_words, percent, id, text)
-    alone = rows.where(F.col("_component").isNull() | (F.col(id).eqNullSafe(F.col("_least")) & (F.coalesce("_same", F.lit(1)) == 1)))
-    repeated = rows.where(F.col("_component").isNotNull() & F.col(id).eqNullSafe(F.col("_least")) & (F.col("_same") > 1))
-    return alone.unionByName(repeated.dropDuplicates(["_component"])).drop("_n", "_component", "_least", "_same")
+    first = F.col("id").eqNullSafe(F.col("least"))
+    alone = rows.where(F.col("component").isNull() | (first & (F.coalesce("same", F.lit(1)) == 1)))
+    repeated = rows.where(F.col("component").isNotNull() & first & (F.col("same") > 1))
+    return alone.unionByName(repeated.dropDuplicates(["component"])).select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
