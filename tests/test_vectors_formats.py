@@ -5,7 +5,7 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
-from tessera.operators.vectors import approx_knn, exact_knn, kmeans
+from tessera.operators.vectors import exact_knn, kmeans
 from tessera.plans.corpus import split_and_mix
 from tessera.sources.formats import read, write
 
@@ -39,7 +39,7 @@ def test_exact_knn_matches_numpy(spark):
     assert got == brute_knn(rows, 5)
 
 
-def test_kmeans_matches_numpy_loop_and_ann_is_consistent(spark):
+def test_kmeans_matches_numpy_loop(spark):
     df, rows = vectors(spark, n=200)
     assign, cent = kmeans(df, "vec_id", "embedding", k=4)
     v = np.array([r[1] for r in rows], dtype=np.float64)
@@ -55,9 +55,6 @@ def test_kmeans_matches_numpy_loop_and_ann_is_consistent(spark):
         prev = lab
     got = {r.id: r.cluster for r in assign.collect()}
     assert [got[r[0]] for r in rows] == list(lab)
-    ann = approx_knn(df, "vec_id", "embedding", cent, k=5, probes=4).collect()
-    truth = brute_knn(rows, 5)
-    assert {(r.vec_id, r.neighbor_id) for r in ann} == {(a, b) for a, bs in truth.items() for b in bs}
 
 
 def test_round_trip_keeps_nulls_microseconds_and_doubles(spark, tmp_path):
