@@ -101,3 +101,25 @@ def chat_activity_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     overlap = F.unix_micros(F.least("c_end", "a_end")) - F.unix_micros(F.greatest("c_start", "a_start"))
     return pairs.select("session_id", "user_id", F.col("a_start").alias("activity_session_start"),
                         overlap.alias("overlap_us"))
+
+
+def chat_feedback_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feedback on the assistant's replies per model; a turn delivered several times counts once."""
+    latest = F.max(F.struct("sent_at", "content", "feedback", "model_tag", "role")).alias("t")
+    replies = (normalized_turns(load(spark, data_dir, "chat_turns")).where("turn_index is not null")
+               .groupBy("session_id", "turn_index").agg(latest).select("t.*").where("role = 'assistant'"))
+    return replies.groupBy("model_tag").agg(
+        F.count(F.lit(1)).alias("replies"), F.count("feedback").alias("rated"), F.count_if(F.col("feedback") > 0).alias("positive"),
+        F.count_if(F.col("feedback") < 0).alias("negative"), F.avg("feedback").alias("mean_feedback"))
+
+
+CHAT_FEEDBACK_BY_MODEL_SQL = """
+WITH turns AS (
+  SELECT *, CASE lower(trim(speaker)) WHEN 'bot' THEN 'assistant' ELSE lower(trim(speaker)) END AS role
+  FROM chat_turns WHERE turn_index IS NOT NULL),
+chosen AS (
+  SELECT * FROM turns QUALIFY row_number() OVER (PARTITION BY session_id, turn_index
+    ORDER BY sent_at DESC, content DESC NULLS LAST, feedback DESC NULLS LAST, model_tag DESC NULLS LAST, role DESC NULLS LAST) = 1)
+SELECT model_tag, count(*), count(feedback), count(*) FILTER (feedback > 0), count(*) FILTER (feedback < 0), avg(feedback)
+FROM chosen WHERE role = 'assistant' GROUP BY model_tag
+"""
