@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import run_dir
+from tessera.session import materialize
 
 
 def text_key(text: Column) -> Column:
@@ -14,14 +14,8 @@ def text_key(text: Column) -> Column:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write an intermediate table to the shared folder and read it back.
-
-    The copy survives lost executors, cuts the lineage, and tells the optimizer its
-    true size, so that a small one is broadcast and a large one is shuffled.
-    """
-    spark, path = df.sparkSession, run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    """An intermediate table, written to the shared folder and read back."""
+    return materialize(df, name)
 
 
 #: Bits of the filter that ``with_keys`` broadcasts: 4 MB, whatever the number of keys.

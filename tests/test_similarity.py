@@ -3,11 +3,14 @@
 import itertools
 import random
 
+from pyspark.sql import functions as F
+
 from tessera.operators import similarity
 from tessera.operators.components import connected_components
 from tessera.operators.similarity import candidate_pairs, exact_jaccard_links, exact_jaccard_pairs, minhash_edges
 from tessera.plans.corpus import write_partitioned
 from tessera.plans.dedup import dedup_clusters
+from tessera.session import materialize
 
 
 def random_sets(rnd, n):
@@ -107,3 +110,11 @@ def test_copies_within_a_large_template_group_share_a_cluster(spark):
         texts += [(i, " ".join(base + own)), (100 + i, " ".join([*(f"c{i}x{k}" for k in range(28)), *base[28:], *own]))]
     found = dedup_clusters(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert {r.doc_id: r.cluster_id for r in found} == {i: i % 100 for i, _ in texts}
+
+
+def test_stored_shingle_sets_are_not_taken_for_small(spark):
+    """Sets of 5,000 shingles must not reach the driver as a broadcast because their array column looks small."""
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.transform(F.sequence(F.lit(1), F.lit(5_000)), lambda i: F.xxhash64("id", i)).alias("sh"))
+    stored = materialize(docs)
+    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert size >= 40 * 5_000 * 8 and stored.count() == 40
