@@ -5,7 +5,7 @@ phone numbers.  Addresses written with "at" and "dot" in brackets are unmistakab
 need no judgement.  A generator with high recall proposes further digit groups, such as
 national phone numbers, and gradient-boosted trees score them by their format and context.
 
-The trees learn from the corpus.  Positive examples are its international phone numbers
+The trees learn from the whole corpus, in which equal examples become one with a weight.  Positive examples are its international phone numbers
 in their own context, rewritten to national forms.  Negative ones are the proposals that no
 fixed pattern covers, without those that follow a word such as "phone" and are no date:
 these may well be national numbers.  The threshold is the least score at which the
@@ -28,8 +28,6 @@ from tessera.llm.storage import stored
 from tessera.sources.tables import load
 
 KINDS = ("email", "ip", "card", "phone", "number", "address")
-#: Expected bound on the proposals that the trees learn from.
-TRAINING_ROWS = 20_000
 PRECISION = 0.99
 
 # A mark takes the place of each separator between two members of a number or domain, so
@@ -158,18 +156,18 @@ def train(docs: DataFrame, text: str = "text") -> tuple[GBTClassificationModel,
     listed = rows.select(F.explode(F.concat(others, phones)).alias("x")).where(F.length(_digits(F.col("x.value"))).between(7, 15))
     told = listed.select(F.array(*features(F.col("x.text"), F.col("x"))).alias("values"), "x.label", F.col("x.value").rlike(_DATE).alias("date"))
     sure = (F.col("label") == 1) | F.col("date") | (F.col("values")[FEATURES.index("contact_word")] == 0)
-    examples = stored(told.where(sure).select("values", "label").withColumn("place", F.rand(seed=1)), "proposals")
-    n = examples.count()
-    sample = examples.where(F.rand(seed=2) < TRAINING_ROWS / max(n, 1))
-    named = sample.select("label", "place", *[F.col("values")[i].alias(name) for i, name in enumerate(FEATURES)])
+    # The features are small whole numbers, so there are few different examples, however large the corpus.
+    examples = (told.where(sure).select("values", "label", (F.rand(seed=1) < 0.7).alias("learn"))
+                .groupBy("values", "label", "learn").agg(F.count("*").cast("double").alias("weight")))
+    named = examples.select("label", "learn", "weight", *[F.col("values")[i].alias(name) for i, name in enumerate(FEATURES)])
     table = stored(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(named)
-                   .select("label", "place", "features"), "proposal-features")
-    learn, judge = table.where("place < 0.7"), table.where("place >= 0.7")
+                   .select("label", "learn", "weight", "features"), "proposal-features")
+    learn, judge = table.where("learn"), table.where("NOT learn")
     if learn.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxDepth=3, maxIter=8, seed=1).fit(learn)
-    margins = model.transform(judge).select("label", vector_to_array("rawPrediction")[1].alias("raw"))
-    steps = margins.groupBy((F.floor(F.col("raw") * 100) / 100).alias("margin")).agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("margin")).collect()
+    model = GBTClassifier(maxDepth=3, maxIter=8, seed=1, weightCol="weight").fit(learn)
+    margins = model.transform(judge).select("label", "weight", vector_to_array("rawPrediction")[1].alias("raw"))
+    steps = margins.groupBy((F.floor(F.col("raw") * 100) / 100).alias("margin")).agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")).orderBy(F.desc("margin")).collect()
     right = total = 0
     best = None
     for step in steps:
