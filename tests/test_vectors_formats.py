@@ -5,7 +5,7 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
-from tessera.operators.vectors import exact_knn, kmeans
+from tessera.operators.vectors import _distances, _nearest, exact_knn, kmeans
 from tessera.plans.corpus import split_and_mix
 from tessera.sources.formats import read, write
 
@@ -79,3 +79,14 @@ def test_splits_are_disjoint_complete_and_stable(spark):
     assert a.exceptAll(b).count() == 0
     assert a.where((F.col("source") == "s2") & F.col("in_mix")).count() == 0
     assert a.where((F.col("split") != "train") & (F.col("source") != "s2") & ~F.col("in_mix")).count() == 0
+
+
+def test_nearest_centroid_equals_measured_distances():
+    """Also for ties, near ties, large values and missing components."""
+    rng = np.random.default_rng(3)
+    v, centroids = rng.normal(size=(500, 8)), rng.normal(size=(6, 8))
+    centroids[4] = centroids[1]
+    v[:50] = (centroids[0] + centroids[2]) / 2
+    v[50], v[51] = v[51] * 1e9, np.nan
+    assert (_nearest(v, centroids) == np.argmin(((v[:, None] - centroids) ** 2).sum(axis=2), axis=1)).all()
+    assert (_nearest(v, centroids) == np.argmin(_distances(v, centroids), axis=1)).all()
