@@ -2,11 +2,12 @@
 
 import unicodedata
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql
-from tessera.functions.text import lang_code, normalize_text
+from tessera.functions.text import each_text, lang_code, normalize_text
 from tessera.plans import corpus as C
 from tessera.plans.corpus import detect_languages, exact_groups, quality_flags, remove_shared_lines
 from tessera.plans.redaction import redact
@@ -115,3 +116,21 @@ def test_clean_filter_keeps_its_own_output(spark, sf001):
     kept = out.where("keep").select("doc_id", "source", F.lit(None).cast("string").alias("lang_hint"), "text")
     again = C.clean_and_filter(kept)
     assert again.where(~F.col("keep")).count() == 0
+
+
+def test_texts_of_a_batch_are_taken_in_pieces():
+    """Only a piece of a batch is held as Python strings; order and nulls stay."""
+    class Batch:
+        """Counts the texts that are asked for at once."""
+        texts, most = pa.array([None if i % 7 == 0 else f"t{i}" for i in range(1_000)]), 0
+
+        def __len__(self):
+            return len(self.texts)
+
+        def slice(self, low, rows):
+            self.most = max(self.most, rows)
+            return self.texts.slice(low, rows)
+
+    batch = Batch()
+    assert each_text(batch, lambda t: t and t.upper(), pa.string()).to_pylist() == [None if i % 7 == 0 else f"T{i}" for i in range(1_000)]
+    assert batch.most <= 256 and each_text(pa.array([], pa.string()), len, pa.int64()).to_pylist() == []
