@@ -3,7 +3,10 @@
 import datetime as dt
 import os
 import time
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tessera.functions.html import extract_page
@@ -150,3 +153,13 @@ def test_jobs_resume_under_a_run_id(spark, sf001, tmp_path):
     finally:
         spark.conf.unset("tessera.output.dir")
         spark.conf.unset("tessera.run.id")
+
+
+def test_many_benchmark_runs_take_little_memory():
+    class Shared:
+        value = [2, 13], np.sort(np.append(np.arange(1_000_000, dtype=np.uint64), decontam.run_hash.func(pa.array([" b c "])).to_numpy().view(np.uint64)))
+    tracemalloc.start()
+    found = decontam._scanner(Shared).func(pa.array([" a b ", " c d ", None, " a b c b c "])).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [[], [], [], [" b c "]] and peak < 10_000_000
