@@ -29,8 +29,10 @@ from tessera.session import materialize
 #: Vectors per cell, at most, that the centroids are fitted to.
 TRAINING_ROWS = 100
 TRIAL_QUERIES = 200
-#: Rows of a cell that are held in one group; larger cells are compared in parts.
-PART_ROWS = 5_000
+#: Rows that a task compares queries with, and queries that it gets, at most about.
+BLOCK_ROWS, ASKED_ROWS = 100_000, 25_000
+#: Queries that are compared at a time.
+QUERY_ROWS = 128
 #: What ``search`` returns.
 NEIGHBOURS = "vec_id bigint, rank int, neighbor_id bigint, cosine double"
 
@@ -115,28 +117,41 @@ def build_index(vectors: DataFrame, id_col: str, vec_col: str, k: int = 10, reca
     return InvertedFile(filed, centroids, sizes, probes)
 
 
-def visits(index: InvertedFile, k: int = 10) -> DataFrame:
-    """``id``, ``unit`` and ``cell`` for every cell that a query visits.
+def _wanted(unit: np.ndarray, index: tuple[np.ndarray, np.ndarray, int], k: int) -> np.ndarray:
+    """Which cells (columns) each query (row) visits.
 
     A query goes on past the usual number of cells until it has met more than ``k`` rows.
     """
-    centroids, sizes, probes = index.centroids, index.sizes, index.probes
+    centroids, sizes, probes = index
+    order = np.argsort(_distances(unit, centroids), axis=1)
+    met = np.cumsum(sizes[order], axis=1)
+    count = np.maximum(probes, (met <= k).sum(axis=1) + 1)
+    wanted = np.zeros(order.shape, bool)
+    np.put_along_axis(wanted, order, np.arange(order.shape[1]) < count[:, None], axis=1)
+    return wanted
+
+
+def visits(index: InvertedFile, k: int = 10) -> DataFrame:
+    """``id``, ``unit`` and ``cell`` for every cell that a query visits."""
+    cells = index.centroids, index.sizes, index.probes
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             if len(rows):
-                order = np.argsort(_distances(_stack(rows["unit"]), centroids), axis=1)
-                met = np.cumsum(sizes[order], axis=1)
-                count = np.maximum(probes, (met <= k).sum(axis=1) + 1)
-                yield rows.assign(cells=[o[:c].astype(np.int32) for o, c in zip(order, count)])
+                yield rows.assign(cells=[np.flatnonzero(w).astype(np.int32) for w in _wanted(_stack(rows["unit"]), cells, k)])
 
     return index.vectors.select("id", "unit").mapInPandas(route, "id bigint, unit array<float>, cells array<int>").select("id", "unit", F.explode("cells").alias("cell"))
 
 
 def search(index: InvertedFile, k: int = 10) -> DataFrame:
-    """``vec_id``, ``rank``, ``neighbor_id`` and true ``cosine`` of about the ``k`` nearest rows of every row."""
-    centroids, listed = index.centroids, 2 * k
-    parts = np.maximum(1, -(-index.sizes // PART_ROWS))
+    """``vec_id``, ``rank``, ``neighbor_id`` and true ``cosine`` of about the ``k`` nearest rows of every row.
+
+    Rows are dealt into large blocks that hold a part of every cell.  A query is sent once to
+    each block, not to each cell, and leaves one short list there.
+    """
+    cells, centroids, listed = (index.centroids, index.sizes, index.probes), index.centroids, 2 * k
+    n, cores = int(index.sizes.sum()), index.vectors.sparkSession.sparkContext.defaultParallelism
+    blocks, askers = -(-n // BLOCK_ROWS), max(-(-n // ASKED_ROWS), min(cores, -(-n // QUERY_ROWS)))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -149,17 +164,23 @@ def search(index: InvertedFile, k: int = 10) -> DataFrame:
     def shortlist(key: tuple, asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or held.empty:
             return pd.DataFrame({"vec_id": [], "neighbor_id": [], "score": []})
-        codes = np.frombuffer(b"".join(held["code"]), np.int8).reshape(len(held), -1)
-        near = codes * held["scale"].to_numpy(np.float32)[:, None] + centroids[key[0]]
-        ids, others, take = asked["id"].to_numpy(), held["id"].to_numpy(), min(listed, len(held))
-        found = []
-        for low in range(0, len(ids), 256):
-            score = _stack(asked["unit"].iloc[low:low + 256]) @ near.T
-            score[ids[low:low + 256, None] == others[None]] = -2
+        cell, others = held["cell"].to_numpy(), held["id"].to_numpy()
+        near = np.frombuffer(b"".join(held["code"]), np.int8).reshape(len(held), -1) * held["scale"].to_numpy(np.float32)[:, None]
+        near += centroids[cell]
+        asked, found = asked.sort_values("cell"), []  # neighbours visit the same cells, and only these are compared
+        for low in range(0, len(asked), QUERY_ROWS):
+            ids, unit = asked["id"].to_numpy()[low:low + QUERY_ROWS], _stack(asked["unit"].iloc[low:low + QUERY_ROWS])
+            wanted = _wanted(unit, cells, k)
+            at = np.flatnonzero(wanted.any(axis=0)[cell])
+            take = min(listed, len(at))
+            if not take:
+                continue
+            score = unit @ near[at].T
+            score[~wanted[:, cell[at]] | (ids[:, None] == others[at][None])] = -2
             best = np.argpartition(-score, take - 1, axis=1)[:, :take]
-            found.append(pd.DataFrame({"vec_id": np.repeat(ids[low:low + 256], take), "neighbor_id": others[best].ravel(),
+            found.append(pd.DataFrame({"vec_id": np.repeat(ids, take), "neighbor_id": others[at][best].ravel(),
                                        "score": np.take_along_axis(score, best, axis=1).ravel()}))
-        found = pd.concat(found)
+        found = pd.concat(found) if found else pd.DataFrame({"vec_id": [], "neighbor_id": [], "score": []})
         return found[found["score"] > -2]
 
     @F.pandas_udf("double")
@@ -170,14 +191,13 @@ def search(index: InvertedFile, k: int = 10) -> DataFrame:
         length = np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1)
         return pd.Series((a * b).sum(axis=1) / np.where(length == 0, 1, length))
 
-    # A cell of several parts is compared part by part, on both sides.
-    count = F.element_at(F.array(*[F.lit(int(p)) for p in parts]), F.col("cell") + 1) if parts.max() > 1 else F.lit(1)
-    own, every = F.pmod(F.xxhash64("id"), count).cast("int"), F.explode(F.sequence(F.lit(0), count - 1))
-    asked = visits(index, k).select("id", "unit", "cell", own.alias("a"), every.alias("b"))
+    deal = lambda seed, parts: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(parts)).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    asked = index.vectors.select("id", "unit", "cell", deal(2, askers).alias("a"), every(blocks).alias("b"))
     held = (index.vectors.select("id", "unit", "cell").mapInPandas(encode, "id bigint, cell int, scale float, code binary")
-            .select("id", "scale", "code", "cell", own.alias("b"), every.alias("a")))
-    near = asked.groupBy("cell", "a", "b").cogroup(held.groupBy("cell", "a", "b")).applyInPandas(
-        shortlist, "vec_id bigint, neighbor_id bigint, score float")
+            .select("id", "scale", "code", "cell", deal(3, blocks).alias("b"), every(askers).alias("a")))
+    near = asked.groupBy("a", "b").cogroup(held.groupBy("a", "b")).applyInPandas(
+        shortlist, "vec_id bigint, neighbor_id bigint, score float").repartition("vec_id")
     best = Window.partitionBy("vec_id").orderBy(F.desc("score"), "neighbor_id")
     near = near.dropDuplicates(["vec_id", "neighbor_id"]).withColumn("place", F.row_number().over(best)).where(F.col("place") <= listed)
     full = index.vectors.dropDuplicates(["id"])

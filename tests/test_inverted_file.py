@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from tessera.operators import inverted_file
 from tessera.operators.inverted_file import build_index, search, visits
 from tessera.operators.vectors import exact_knn
 
@@ -45,3 +46,12 @@ def test_odd_vectors(spark):
     assert [(r.vec_id, r.neighbor_id, round(r.cosine, 6)) for r in found] == [
         (1, 2, 1.0), (1, 3, 0.0), (2, 1, 1.0), (2, 3, 0.0), (3, 1, 0.0), (3, 2, 0.0), (7, 1, 0.0), (7, 2, 0.0)]
     assert build_index(table.limit(0), "vec_id", "embedding") is None
+
+
+def test_queries_go_to_blocks_of_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(inverted_file, "BLOCK_ROWS", 130)
+    vectors = clustered(spark, 300)
+    index = build_index(vectors, "vec_id", "embedding", k=5)
+    index.probes = len(index.sizes)
+    pairs = lambda found: {(r.vec_id, r.rank, r.neighbor_id) for r in found.collect()}
+    assert pairs(search(index, k=5)) == pairs(exact_knn(vectors, "vec_id", "embedding", k=5))
