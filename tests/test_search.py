@@ -42,3 +42,10 @@ def test_prompts_over_the_corpus(spark, sf001, duck):
     assert got.keys() == want.keys()
     # Scores that differ by rounding alone may change places.
     assert all(got[k][1] == want[k][1] for k in want) and sum(got[k][0] != want[k][0] for k in want) <= len(want) / 1000
+
+
+def test_tasks_pass_on_only_the_best(spark):
+    held = spark.range(0, 1000, 1, 3).selectExpr("id AS doc_id", "array(7L) AS terms", "array(1.0D + id % 2) AS parts")
+    terms = spark.range(20).selectExpr("id AS query_id", "7L AS term", "1.0D AS weight")
+    found = search.best_of_tasks(held, terms, 2).collect()
+    assert len(found) == 3 * 20 * 2 and {(r.doc_id, r.score) for r in found} == {(i, 2.0) for i in (1, 3, 333, 335, 667, 669)}
