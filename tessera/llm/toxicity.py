@@ -103,20 +103,30 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label") -> Model:
 
 
 def _regression(rows: DataFrame, ratios: np.ndarray) -> tuple[np.ndarray, float]:
-    """Coefficients of logistic regression on the ratios of the n-grams that a text holds."""
+    """Coefficients of logistic regression on the ratios of the n-grams that a text holds.
+
+    Every step of the regression passes vectors with a place for each feature to and from
+    the driver, so only n-grams that have a ratio get a place.
+    """
+    counted = np.flatnonzero(ratios)
+    place = np.full(BUCKETS, -1, np.int32)
+    place[counted] = np.arange(len(counted))
+    values, width = ratios[counted], max(len(counted), 1)
 
     @F.arrow_udf(VectorUDT())
     def vector(texts: pa.Array) -> pa.Array:
-        held = [n[ratios[n] != 0] for n in (ngrams(t.as_py()) for t in texts)]
+        held = [p[p >= 0] for p in (place[ngrams(t.as_py())] for t in texts)]
         ends = np.cumsum([0, *map(len, held)]).astype(np.int32)
-        at = np.concatenate([np.zeros(0, np.int64), *held])
-        lists = [pa.ListArray.from_arrays(ends, v) for v in (pa.array(at.astype(np.int32)), pa.array(ratios[at]))]
-        return pa.StructArray.from_arrays([pa.array(np.zeros(len(held), np.int8)), pa.array(np.full(len(held), BUCKETS, np.int32)), *lists],
+        at = np.concatenate([np.zeros(0, np.int32), *held])
+        lists = [pa.ListArray.from_arrays(ends, v) for v in (pa.array(at), pa.array(values[at]))]
+        return pa.StructArray.from_arrays([pa.array(np.zeros(len(held), np.int8)), pa.array(np.full(len(held), width, np.int32)), *lists],
                                           ["type", "size", "indices", "values"])
 
     features = rows.repartition(TRAINING_PARTITIONS).select(vector("text").alias("features"), F.col("label").cast("double").alias("label"))
     model = LogisticRegression(regParam=REGULARIZATION, maxIter=50, standardization=False).fit(features)
-    return model.coefficients.toArray(), float(model.intercept)
+    coefficients = np.zeros(BUCKETS)
+    coefficients[counted] = model.coefficients.toArray()[:len(counted)]
+    return coefficients, float(model.intercept)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> DataFrame:
