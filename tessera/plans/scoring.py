@@ -59,8 +59,8 @@ def held_out(doc_id) -> object:
 
 
 def train_and_score(spark: SparkSession, data_dir: str, task: str, job: str):
-    """Fit on the task's consensus labels; return (fitted model, scored current
-    documents with ``score``, held-out AUC, output folder)."""
+    """Fit on the task's consensus labels; return (fitted model, held-out AUC, output
+    folder, stored current documents with normalized text and its statistics)."""
     docs = materialize(with_stats(current_documents(spark, data_dir, "doc_id", "text")
                                   .select("doc_id", normalize_text(F.col("text")).alias("text"))))
     labels = consensus(latest_labels(load(spark, data_dir, "annotations"), load(spark, data_dir, "source_docs"))) \
@@ -74,7 +74,7 @@ def train_and_score(spark: SparkSession, data_dir: str, task: str, job: str):
     model.write().save(f"{out}/model")
     spark.createDataFrame([(task, float(auc))], "task string, heldout_auc double") \
         .write.parquet(f"{out}/report")
-    return model, auc, out
+    return model, auc, out, docs
 
 
 def positive_probability(model, df: DataFrame) -> DataFrame:
@@ -83,9 +83,7 @@ def positive_probability(model, df: DataFrame) -> DataFrame:
 
 def quality_classifier_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on quality consensus labels, report held-out AUC, score every current document."""
-    model, _, out = train_and_score(spark, data_dir, "quality", "quality_classifier_scoring")
-    docs = with_stats(current_documents(spark, data_dir, "doc_id", "text").select(
-        "doc_id", normalize_text(F.col("text")).alias("text")))
+    model, _, out, docs = train_and_score(spark, data_dir, "quality", "quality_classifier_scoring")
     positive_probability(model, docs).select("doc_id", F.col("score").alias("quality_score")) \
         .write.parquet(f"{out}/scores")
     return spark.read.parquet(f"{out}/scores")
@@ -93,10 +91,8 @@ def quality_classifier_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on toxicity consensus labels; score current documents and chat turns."""
-    model, _, out = train_and_score(spark, data_dir, "toxicity", "toxicity_scoring")
-    docs = current_documents(spark, data_dir, "doc_id", "text").select(
-        F.lit("doc").alias("kind"), F.col("doc_id").alias("id"), F.lit(None).cast("int").alias("turn_index"),
-        normalize_text(F.col("text")).alias("text"))
+    model, _, out, current = train_and_score(spark, data_dir, "toxicity", "toxicity_scoring")
+    docs = current.select(F.lit("doc").alias("kind"), F.col("doc_id").alias("id"), F.lit(None).cast("int").alias("turn_index"), "text")
     chats = (load(spark, data_dir, "chat_turns").where(~is_blank(F.col("content")))
              .select("session_id", "turn_index", "content").distinct()
              .select(F.lit("chat").alias("kind"), F.col("session_id").alias("id"), "turn_index",
